@@ -121,3 +121,55 @@ def top_operators_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 def operator_expense_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's share of its quarter's total expense."""
     return analytics.operator_expense_share(quarterly_sum_mean(spark, data_dir))
+
+
+def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts at each stage of the quarterly job, per archive where the stage is per archive.
+
+    The facts are persisted once and every per-archive count comes from one
+    grouped pass over them.
+    """
+    from sinistral.operators.facts import latest_archives_of
+    from sinistral.operators.ledger import current_claims_lines, in_archives
+
+    reg = inputs.registry(spark, data_dir)
+    ledger = inputs.lines(spark, data_dir)
+    archives = latest_archives_of(ledger).select("archive")
+    claims = current_claims_lines(in_archives(ledger, archives))
+    facts = inputs.selected_facts(spark, data_dir).persist()
+
+    def whole(stage: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.count("*").alias("n")).select(F.lit(stage).alias("stage"), F.lit(None).cast("string").alias("archive"), "n")
+
+    per_archive_claims = claims.groupBy("archive").agg(F.count("*").alias("claims_lines"))
+    per_archive_facts = facts.groupBy("archive").agg(
+        F.count("*").alias("fact_rows"), F.count_if("valid").alias("valid_fact_rows")
+    )
+    per_archive = (
+        F.broadcast(archives)
+        .join(per_archive_claims, "archive", "left")
+        .join(per_archive_facts, "archive", "left")
+    )
+    stacked = per_archive.select(
+        "archive",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(s).alias("stage"), F.coalesce(F.col(s), F.lit(0)).cast("long").alias("n"))
+                    for s in ("claims_lines", "fact_rows", "valid_fact_rows")
+                ]
+            )
+        ).alias("s"),
+    ).select("s.stage", "archive", "s.n")
+    registry_rows = reg.df
+    parts = [
+        whole("registry_rows", registry_rows),
+        whole("registry_cnpjs", registry_rows.filter(F.col("cnpj").isNotNull()).select("cnpj").distinct()),
+        stacked,
+        whole("distinct_rejects", consolidate.invalid_cnpj_report(facts)),
+        whole("consolidated_rows", consolidate.quarterly_sum_mean(facts)),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("stage", "archive", F.col("n").cast("long"))

@@ -27,8 +27,18 @@ from sinistral.constants import (
     OPENING_COLUMN,
     REGISTRATION_ALIASES,
 )
+from sinistral.sources import xlsx as _xlsx
 from sinistral.sources.xlsx import XLSX_ROWS_SCHEMA, xlsx_rows
 
+# The workbook reader depends only on the standard library and pandas; ship it
+# to the Python workers by value so they need no copy of this package.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_xlsx)
+except (ImportError, AttributeError, ValueError):
+    pass
+
 FORMATS = ("csv", "txt", "xlsx")
 
 # Fields per delimited line kept by the CSV parser; ledger files have six.
