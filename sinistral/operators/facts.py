@@ -39,10 +39,6 @@ FACT_COLUMNS = [
     "year",
 ]
 
-# Facts are ordered newest archive first, then by position in the member and registry.
-FACT_ORDER = [F.col("year").desc(), F.col("quarter").desc(), F.col("member"), F.col("line_no"), F.col("ord")]
-
-
 def fact_order_key():
     """A struct that sorts ascending in fact order (newest archive first)."""
     return F.struct(

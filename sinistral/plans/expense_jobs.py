@@ -9,7 +9,9 @@ from sinistral.operators import analytics, consolidate
 from sinistral.operators.enrich import enrich_consolidated, enrichment_row_guard as guard_counts
 from sinistral.operators.facts import FACT_COLUMNS
 from sinistral.operators.ledger import claims_only, derive_line_expense as line_expense
+from sinistral.constants import UNMATCHED_SENTINEL as _SENTINEL
 from sinistral.plans import inputs
+from sinistral.plans.sql_fragments import ACCOUNT_SQL, CONSOLIDATE_SELECT, FIRST_FACTS_CTE, facts_cte, parse_sql
 
 
 def filter_claims_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,3 +175,117 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("stage", "archive", F.col("n").cast("long"))
+
+
+# Reference SQL (DuckDB, staged tables as views) stating what the jobs above return.
+
+_FACT_COLS = "archive, member, line_no, ord, reg_id, cnpj, legal_name, expense, quarter, year"
+
+FILTER_CLAIMS_ACCOUNT_SQL = f"SELECT * FROM ledger_lines WHERE descricao = {ACCOUNT_SQL}"
+
+DERIVE_LINE_EXPENSE_SQL = f"""
+SELECT archive, member, line_no, landed_at,
+       {parse_sql('vl_saldo_inicial')} AS opening, {parse_sql('vl_saldo_final')} AS closing,
+       try_cast({parse_sql('vl_saldo_final')} - {parse_sql('vl_saldo_inicial')} AS DECIMAL(18,2)) AS expense
+FROM (SELECT DISTINCT archive, member, line_no, landed_at, vl_saldo_inicial, vl_saldo_final
+      FROM ledger_lines WHERE descricao = {ACCOUNT_SQL})"""
+
+EXPENSE_FACTS_FROM_LINES_SQL = facts_cte("selected") + f"\nSELECT {_FACT_COLS} FROM facts"
+
+SPLIT_VALID_FACTS_SQL = facts_cte("selected") + f"\nSELECT {_FACT_COLS}, valid FROM facts"
+
+QUARTERLY_SUM_MEAN_SQL = facts_cte("selected") + CONSOLIDATE_SELECT
+
+CONSOLIDATE_ALL_QUARTERS_SQL = facts_cte("archives") + CONSOLIDATE_SELECT
+
+EXPENSE_VOLATILITY_SQL = facts_cte("selected") + f""",
+cons AS ({CONSOLIDATE_SELECT})
+SELECT cnpj, legal_name, round_even(stddev_samp(CAST(total_expense AS DOUBLE)), 2) AS stddev_expense
+FROM cons GROUP BY cnpj, legal_name"""
+
+VOLATILITY_ALL_QUARTERS_SQL = facts_cte("archives") + f""",
+cons AS ({CONSOLIDATE_SELECT})
+SELECT cnpj, legal_name, round_even(stddev_samp(CAST(total_expense AS DOUBLE)), 2) AS stddev_expense,
+       count(*) AS n_quarters
+FROM cons GROUP BY cnpj, legal_name"""
+
+INVALID_CNPJ_REPORT_SQL = facts_cte("selected") + "\nSELECT DISTINCT cnpj, reg_id, legal_name FROM facts WHERE NOT valid"
+
+RANK_NAMES_FIRST_SEEN_SQL = facts_cte("selected") + f",{FIRST_FACTS_CTE}\nSELECT cnpj, legal_name, first_rank, n_facts FROM ranked"
+
+NAME_CONFLICT_PAIRS_SQL = facts_cte("selected") + f""",{FIRST_FACTS_CTE}
+SELECT a.cnpj, a.legal_name AS legal_name_1, b.legal_name AS legal_name_2,
+       CAST(a.first.quarter AS INTEGER) AS quarter, CAST(a.first.year AS INTEGER) AS year,
+       a.first.expense AS expense_1, b.first.expense AS expense_2
+FROM ranked a JOIN ranked b ON a.cnpj = b.cnpj AND a.first_rank < b.first_rank"""
+
+MULTI_NAME_FACT_ROWS_SQL = facts_cte("selected") + f"""
+SELECT {_FACT_COLS} FROM facts
+WHERE cnpj IN (SELECT cnpj FROM facts WHERE cnpj IS NOT NULL AND legal_name IS NOT NULL
+               GROUP BY cnpj HAVING count(DISTINCT legal_name) >= 2)"""
+
+PREVIEW_PER_ARCHIVE_SQL = facts_cte("selected") + f"""
+SELECT * FROM (
+    SELECT {_FACT_COLS},
+           CAST(row_number() OVER (PARTITION BY archive ORDER BY member, line_no, ord) AS INTEGER) AS rank
+    FROM facts) WHERE rank <= 10"""
+
+_FIRST_REGISTRY = """
+first_reg AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cnpj ORDER BY ord) AS n
+                   FROM registry WHERE cnpj IS NOT NULL) WHERE n = 1
+)"""
+
+_SENTINEL_SQL = "'" + _SENTINEL.replace("'", "''") + "'"
+
+ENRICH_CONSOLIDATED_SQL = facts_cte("selected") + f""",
+cons AS ({CONSOLIDATE_SELECT}),{_FIRST_REGISTRY}
+SELECT c.*, coalesce(f.reg_id, {_SENTINEL_SQL}) AS reg_id, coalesce(f.modality, {_SENTINEL_SQL}) AS modality,
+       coalesce(f.state, {_SENTINEL_SQL}) AS state
+FROM cons c LEFT JOIN first_reg f ON c.cnpj = f.cnpj"""
+
+ENRICHMENT_ROW_GUARD_SQL = facts_cte("selected") + f""",
+cons AS ({CONSOLIDATE_SELECT}),{_FIRST_REGISTRY},
+enriched AS (SELECT c.* FROM cons c LEFT JOIN first_reg f ON c.cnpj = f.cnpj),
+raw AS (SELECT c.* FROM cons c LEFT JOIN registry r ON c.cnpj = r.cnpj)
+SELECT (SELECT count(*) FROM cons) AS n_consolidated, (SELECT count(*) FROM enriched) AS n_enriched,
+       (SELECT count(*) FROM raw) AS n_raw_join,
+       (SELECT count(*) FROM cons) = (SELECT count(*) FROM enriched) AS ok"""
+
+OPERATOR_QUARTER_CHANGE_SQL = facts_cte("archives") + f""",
+cons AS ({CONSOLIDATE_SELECT})
+SELECT c.*, p.total_expense AS prev_total,
+       CAST(c.total_expense - p.total_expense AS DECIMAL(28,2)) AS change,
+       CASE WHEN p.total_expense <> 0 THEN CAST(c.total_expense - p.total_expense AS DOUBLE) / CAST(p.total_expense AS DOUBLE) END AS growth
+FROM cons c LEFT JOIN cons p
+  ON c.cnpj = p.cnpj AND c.legal_name = p.legal_name
+ AND p.year * 4 + p.quarter = c.year * 4 + c.quarter - 1"""
+
+EXPENSE_BY_STATE_MODALITY_SQL = f"""
+WITH enriched AS ({ENRICH_CONSOLIDATED_SQL})
+SELECT year, quarter, state, modality, count(DISTINCT cnpj) AS n_companies,
+       CAST(sum(total_expense) AS DECIMAL(28,2)) AS total_expense
+FROM enriched GROUP BY year, quarter, state, modality"""
+
+TOP_OPERATORS_BY_QUARTER_SQL = facts_cte("selected") + f""",
+cons AS ({CONSOLIDATE_SELECT})
+SELECT * FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY year, quarter
+                                      ORDER BY total_expense DESC, cnpj, legal_name) AS INTEGER) AS rank
+    FROM cons) WHERE rank <= 10"""
+
+OPERATOR_EXPENSE_SHARE_SQL = facts_cte("selected") + f""",
+cons AS ({CONSOLIDATE_SELECT}),
+tot AS (SELECT year, quarter, sum(total_expense) AS qt FROM cons GROUP BY year, quarter)
+SELECT c.*, CASE WHEN t.qt <> 0 THEN CAST(c.total_expense AS DOUBLE) / CAST(t.qt AS DOUBLE) END AS share
+FROM cons c JOIN tot t USING (year, quarter)"""
+
+STAGE_COUNTS_SQL = facts_cte("selected") + f""",
+cons AS ({CONSOLIDATE_SELECT})
+SELECT 'registry_rows' AS stage, CAST(NULL AS VARCHAR) AS archive, count(*) AS n FROM operator_registry
+UNION ALL SELECT 'registry_cnpjs', NULL, count(DISTINCT cnpj) FROM operator_registry
+UNION ALL SELECT 'claims_lines', s.archive, (SELECT count(*) FROM parsed p WHERE p.archive = s.archive) FROM selected s
+UNION ALL SELECT 'fact_rows', s.archive, (SELECT count(*) FROM facts f WHERE f.archive = s.archive) FROM selected s
+UNION ALL SELECT 'valid_fact_rows', s.archive, (SELECT count(*) FROM facts f WHERE f.archive = s.archive AND f.valid) FROM selected s
+UNION ALL SELECT 'distinct_rejects', NULL, (SELECT count(*) FROM (SELECT DISTINCT cnpj, reg_id, legal_name FROM facts WHERE NOT valid))
+UNION ALL SELECT 'consolidated_rows', NULL, (SELECT count(*) FROM cons)"""
