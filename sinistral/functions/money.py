@@ -12,6 +12,9 @@ from sinistral.constants import MONEY
 # '#REF!', thousands separators) is not a number.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# White space ignored around a balance: space, tab, line feed, form feed, carriage return.
+BLANKS = " \t\n\f\r"
+
 # Wide enough to hold any two-place amount and keep the digits that decide
 # half-even rounding.
 _PARSE_TYPE = "decimal(38,18)"
@@ -32,6 +35,8 @@ def parse_balance(text: Column | str) -> Column:
     must be a plain signed number; so '1.234,56' is null while '1.234' is 1.23.
     """
     t = F.col(text) if isinstance(text, str) else text
-    cleaned = F.regexp_replace(F.translate(t, ",", "."), r"^\s+|\s+$", "")
+    # A character trim, not a regular expression: the text is cleaned twice
+    # per row (test and cast) and this is the hottest expression of the jobs.
+    cleaned = F.btrim(F.translate(t, ",", "."), F.lit(BLANKS))
     number = F.when(cleaned.rlike(NUMBER_PATTERN), cleaned.try_cast(_PARSE_TYPE))
     return round_money(number)

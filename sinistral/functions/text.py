@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def registration_key(reg: Column | str) -> Column:
     """Registration number with leading zeros removed, so '000701' and '701' meet."""
     r = F.col(reg) if isinstance(reg, str) else reg
-    return F.regexp_replace(r, r"^0+", "")
+    return F.ltrim(r, F.lit("0"))
 
 
 def loose_description(text: Column | str) -> Column:

@@ -20,6 +20,7 @@ from sinistral.operators.ledger import (
     archive_names,
     current_claims_lines,
     in_archives,
+    latest_deliveries,
     select_latest_archives,
     with_archive_period,
     with_expense,
@@ -65,10 +66,15 @@ def match_registry(lines: DataFrame, registry: Dimension, keep: list[str] | None
     return joined.select(*FACT_COLUMNS, "valid", *(keep or []))
 
 
-def facts_from_lines(lines: DataFrame, registry: Dimension, archives: DataFrame | None = None) -> DataFrame:
+def facts_from_lines(
+    lines: DataFrame,
+    registry: Dimension,
+    archives: DataFrame | None = None,
+    deliveries: Dimension | None = None,
+) -> DataFrame:
     """Facts of the current claims lines, of ``archives`` (``archive`` column) or of every quarterly archive."""
     scoped = in_archives(lines, archives) if archives is not None else lines.filter(is_archive_name("archive"))
-    claims = current_claims_lines(scoped)
+    claims = current_claims_lines(scoped, deliveries=deliveries)
     parsed = with_archive_period(with_expense(claims))
     return match_registry(parsed, registry)
 
@@ -78,9 +84,23 @@ def latest_archives_of(lines: DataFrame) -> DataFrame:
     return select_latest_archives(archive_names(lines))
 
 
+def selected_claims_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Current claims lines of the three latest archives, and those archives."""
+    deliveries = latest_deliveries(lines)
+    archives = select_latest_archives(archive_names(deliveries.df))
+    return current_claims_lines(in_archives(lines, archives), deliveries=deliveries), archives
+
+
 def selected_facts(lines: DataFrame, registry: Dimension) -> DataFrame:
-    """Facts of the three latest quarterly archives of the ledger."""
-    return facts_from_lines(lines, registry, latest_archives_of(lines))
+    """Facts of the three latest quarterly archives of the ledger.
+
+    The latest deliveries are aggregated once and also name the archives, so
+    the lines are scanned twice in all: once for that aggregate, once for
+    the claims lines.
+    """
+    deliveries = latest_deliveries(lines)
+    archives = select_latest_archives(archive_names(deliveries.df))
+    return facts_from_lines(lines, registry, archives, deliveries)
 
 
 def with_validity(facts: DataFrame) -> DataFrame:

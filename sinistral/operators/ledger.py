@@ -9,7 +9,7 @@ line_no, landed_at) are copies of one line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sinistral.constants import CLAIMS_ACCOUNT, LATEST_ARCHIVES, MONEY
@@ -36,21 +36,52 @@ def latest_delivery_keys(lines: DataFrame) -> DataFrame:
     return lines.groupBy("archive", "member").agg(F.max("landed_at").alias("landed_at"))
 
 
-def current_lines(lines: DataFrame, keep: Column | None = None) -> DataFrame:
+def latest_deliveries(lines: DataFrame) -> Dimension:
+    """:func:`latest_delivery_keys`, persisted and size-checked once for every join that uses it.
+
+    It also names every archive on hand, so archive choices read it instead
+    of scanning the lines again.
+    """
+    return Dimension.checked(latest_delivery_keys(lines).persist())
+
+
+def current_lines(
+    lines: DataFrame,
+    keep: Column | None = None,
+    columns: list[str] | None = None,
+    deliveries: Dimension | None = None,
+) -> DataFrame:
     """Lines of each member's latest delivery, copies collapsed.
 
     ``keep`` filters the lines (for example the claims account) before they
     are joined and de-duplicated, while the latest delivery is still decided
-    over all of a member's lines.
+    over all of a member's lines.  ``columns`` (default: every column) are
+    kept beside the line key.  Rows sharing a line key are copies of one
+    line, so a distinct over the key and the kept columns collapses them: a
+    hash aggregation that drops copies before its shuffle, with no sort.
+    ``deliveries`` may come from a wider set of lines (say, every archive):
+    a member's latest delivery does not depend on other members.
     """
-    deliveries = Dimension.checked(latest_delivery_keys(lines).persist())
+    deliveries = deliveries or latest_deliveries(lines)
     wanted = lines if keep is None else lines.filter(keep)
     kept = join_dimension(wanted, deliveries, DELIVERY_KEY, "left_semi", salt_from=["archive", "member", "line_no"])
-    return kept.dropDuplicates(LINE_KEY)
+    extra = [c for c in (columns if columns is not None else lines.columns) if c not in LINE_KEY]
+    return kept.select(*LINE_KEY, *extra).distinct()
 
 
-def current_claims_lines(lines: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
-    return current_lines(lines, keep=F.col("descricao") == F.lit(account))
+# What a claims line carries beyond its key: registration and both balances.
+CLAIMS_LINE_COLUMNS = ["reg_ans", "vl_saldo_inicial", "vl_saldo_final"]
+
+
+def current_claims_lines(
+    lines: DataFrame,
+    account: str = CLAIMS_ACCOUNT,
+    columns: list[str] | None = None,
+    deliveries: Dimension | None = None,
+) -> DataFrame:
+    """Current lines of the claims account with ``columns`` (default :data:`CLAIMS_LINE_COLUMNS`)."""
+    keep = F.col("descricao") == F.lit(account)
+    return current_lines(lines, keep=keep, columns=columns or CLAIMS_LINE_COLUMNS, deliveries=deliveries)
 
 
 def with_expense(lines: DataFrame) -> DataFrame:
@@ -63,7 +94,7 @@ def with_expense(lines: DataFrame) -> DataFrame:
 
 def derive_line_expense(lines: DataFrame) -> DataFrame:
     """Every delivered claims line, copies collapsed, with its parsed balances and expense."""
-    claims = claims_only(lines).dropDuplicates(LINE_KEY)
+    claims = claims_only(lines).select(*LINE_KEY, "vl_saldo_inicial", "vl_saldo_final").distinct()
     return with_expense(claims).select(*LINE_KEY, "opening", "closing", "expense")
 
 
@@ -81,14 +112,15 @@ def archive_names(df: DataFrame) -> DataFrame:
 def select_latest_archives(names: DataFrame, n: int = LATEST_ARCHIVES) -> DataFrame:
     """The ``n`` greatest archive names of the greatest year: ``(archive, quarter, year)``.
 
-    At most ``n`` rows, so it is always safe to broadcast.
+    ``names`` holds distinct archive names, a few per calendar year, so the
+    ranking runs in one small window; the result has at most ``n`` rows and
+    is always safe to broadcast.
     """
     tagged = with_archive_period(names)
-    top_year = tagged.agg(F.max("year").alias("year"))
-    in_year = tagged.join(top_year, "year")
-    from pyspark.sql import Window
-
-    ranked = in_year.withColumn("_rank", F.row_number().over(Window.orderBy(F.col("archive").desc())))
+    everything = Window.partitionBy()
+    newest_first = Window.partitionBy().orderBy(F.col("archive").desc())
+    in_top_year = tagged.withColumn("_top", F.max("year").over(everything)).filter(F.col("year") == F.col("_top"))
+    ranked = in_top_year.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.filter(F.col("_rank") <= n).select("archive", "quarter", "year")
 
 
@@ -111,6 +143,7 @@ __all__ = [
     "derive_line_expense",
     "fits_broadcast",
     "in_archives",
+    "latest_deliveries",
     "latest_delivery_keys",
     "select_latest_archives",
     "with_archive_period",

@@ -131,13 +131,11 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     The facts are persisted once and every per-archive count comes from one
     grouped pass over them.
     """
-    from sinistral.operators.facts import latest_archives_of
-    from sinistral.operators.ledger import current_claims_lines, in_archives
+    from sinistral.operators.facts import selected_claims_lines
 
     reg = inputs.registry(spark, data_dir)
-    ledger = inputs.lines(spark, data_dir)
-    archives = latest_archives_of(ledger).select("archive")
-    claims = current_claims_lines(in_archives(ledger, archives))
+    claims, archives = selected_claims_lines(inputs.lines(spark, data_dir))
+    archives = archives.select("archive")
     facts = inputs.selected_facts(spark, data_dir).persist()
 
     def whole(stage: str, df: DataFrame) -> DataFrame:

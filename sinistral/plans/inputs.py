@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sinistral.operators.facts import FACT_COLUMNS, latest_archives_of, facts_from_lines
+from sinistral.operators import facts
+from sinistral.operators.facts import FACT_COLUMNS, facts_from_lines
 from sinistral.operators.joins import Dimension
 from sinistral.sources import tables
 from sinistral.sources.registry import canonical_registry
@@ -21,8 +22,7 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts of the three latest quarterly archives, with ``valid``."""
-    ledger = lines(spark, data_dir)
-    return facts_from_lines(ledger, registry(spark, data_dir), latest_archives_of(ledger))
+    return facts.selected_facts(lines(spark, data_dir), registry(spark, data_dir))
 
 
 def all_facts(spark: SparkSession, data_dir: str) -> DataFrame:
