@@ -105,15 +105,22 @@ def _delimited_lines(members: DataFrame, fmt: str) -> DataFrame:
     )
 
 
-def _split_fields(line: Column, fmt: str) -> Column:
+def _parse_line(fmt: str):
+    """Per-line parser: tab split for ``.txt``, Spark's CSV parser (a struct of slots) for ``.csv``."""
     if fmt == "txt":
-        return F.split(line, "\t")
+        return lambda line: F.split(line, "\t")
     schema = ", ".join(f"f{i} string" for i in range(FIELD_SLOTS))
-    parsed = F.from_csv(line, schema, _CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(FIELD_SLOTS)])
+    return lambda line: F.from_csv(line, schema, _CSV_OPTIONS)
 
 
 def _delimited_rows(members: DataFrame, fmt: str) -> tuple[DataFrame, DataFrame]:
+    """Heads and data rows of one delimited format.
+
+    Each line is parsed exactly once, inside the generator input: parsing in
+    a projection after the explode would let the optimizer inline the parser
+    into every field lookup and into pushed-down filters, parsing each line
+    many times over.
+    """
     with_lines = _delimited_lines(members, fmt)
     heads = with_lines.select(
         "archive",
@@ -124,8 +131,14 @@ def _delimited_rows(members: DataFrame, fmt: str) -> tuple[DataFrame, DataFrame]
         F.greatest(F.size("lines") - 1, F.lit(0)).cast("long").alias("n_lines"),
     )
     exploded = with_lines.select(
-        "archive", "member", "landed_at", "header", F.posexplode("lines").alias("line_no", "line")
+        "archive",
+        "member",
+        "landed_at",
+        "header",
+        F.posexplode(F.transform("lines", _parse_line(fmt))).alias("line_no", "record"),
     ).filter(F.col("line_no") >= 1)
+    record = F.col("record")
+    fields = record if fmt == "txt" else F.array(*[record[f"f{i}"] for i in range(FIELD_SLOTS)])
     rows = exploded.select(
         "archive",
         "member",
@@ -133,7 +146,7 @@ def _delimited_rows(members: DataFrame, fmt: str) -> tuple[DataFrame, DataFrame]
         F.lit(fmt).alias("format"),
         "header",
         F.col("line_no").cast("long"),
-        _split_fields(F.col("line"), fmt).alias("fields"),
+        fields.alias("fields"),
     )
     return heads, rows
 
