@@ -91,7 +91,7 @@ def facts_cte(scope: str) -> str:
     return f"""WITH {REGISTRY_CTE},{ARCHIVES_CTE},{CURRENT_CLAIMS_CTE},
 facts AS (
     SELECT p.archive, p.member, p.line_no, r.ord, r.reg_id, r.cnpj, r.legal_name, p.expense,
-           s.quarter, s.year, r.valid
+           s.quarter, s.year, r.valid, p.landed_at
     FROM parsed p JOIN {scope} s ON p.archive = s.archive
     JOIN registry_v r ON regexp_replace(p.reg_ans, '^0+', '') = r.reg_key
 )"""
