@@ -93,6 +93,22 @@ def test_delimited_scan_matches_plain_decoder(spark, scale, fmt):
     assert got_rows == expected
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_header_aliases_match_plain_decoder(spark, scale):
+    members = tables.archive_members(spark, os.path.join(data_root(), scale))
+    got = {(r.archive, r.member, r.landed_at): (list(r.header), r.reg_column) for r in M.header_aliases(members).collect()}
+    expected = {}
+    for r in members.collect():
+        fmt = next((f for f in ("csv", "txt") if r.member.endswith(f".{f}")), None)
+        lines = _plain_lines(bytes(r.content)) if fmt else []
+        if lines:
+            header = lines[0].split("\t") if fmt == "txt" else [_unquote(h) for h in lines[0].split(";")]
+            reg = next((a for a in REGISTRATION_ALIASES if a in header), None)
+            expected[(r.archive, r.member, r.landed_at)] = (header, reg)
+    delimited = {k: v for k, v in got.items() if not k[1].endswith(".xlsx")}
+    assert delimited == expected
+
+
 LANDED = dt.datetime(2025, 10, 5, 12, 0, 0)
 
 
