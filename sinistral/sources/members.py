@@ -102,15 +102,30 @@ def _delimited_lines(members: DataFrame, fmt: str) -> DataFrame:
         members.filter(member_format("member") == fmt)
         .select("archive", "member", "landed_at", lines.alias("lines"))
         .select("archive", "member", "landed_at", "lines", header.alias("header"))
+        .withColumn("positions", header_positions(F.col("header")))
     )
 
 
 def _parse_line(fmt: str):
-    """Per-line parser: tab split for ``.txt``, Spark's CSV parser (a struct of slots) for ``.csv``."""
+    """Per-line parser to an array of fields: a tab split for ``.txt``, a ';' split or Spark's CSV parser for ``.csv``.
+
+    Only a line holding a double quote needs the CSV parser; any other line
+    parses to exactly its ';'-split, which is far cheaper.  The parser's
+    struct is bound to a lambda variable once and turned into an array, so
+    a quoted line is parsed once however many fields are read from it.
+    """
     if fmt == "txt":
         return lambda line: F.split(line, "\t")
     schema = ", ".join(f"f{i} string" for i in range(FIELD_SLOTS))
-    return lambda line: F.from_csv(line, schema, _CSV_OPTIONS)
+
+    def parse(line: Column) -> Column:
+        as_array = F.transform(
+            F.array(F.from_csv(line, schema, _CSV_OPTIONS)),
+            lambda parsed: F.array(*[parsed[f"f{i}"] for i in range(FIELD_SLOTS)]),
+        )
+        return F.when(line.contains('"'), as_array[0]).otherwise(F.split(line, ";"))
+
+    return parse
 
 
 def _delimited_rows(members: DataFrame, fmt: str) -> tuple[DataFrame, DataFrame]:
@@ -130,15 +145,18 @@ def _delimited_rows(members: DataFrame, fmt: str) -> tuple[DataFrame, DataFrame]
         "header",
         F.greatest(F.size("lines") - 1, F.lit(0)).cast("long").alias("n_lines"),
     )
+    # Unreadable members are dropped inside the generator (exploding null gives
+    # no rows): as a filter, the optimizer would push the header test below
+    # the generator and decode every file once per header check.
+    parsed = F.when(_readable(F.col("header")), F.transform("lines", _parse_line(fmt)))
     exploded = with_lines.select(
         "archive",
         "member",
         "landed_at",
         "header",
-        F.posexplode(F.transform("lines", _parse_line(fmt))).alias("line_no", "record"),
+        "positions",
+        F.posexplode(parsed).alias("line_no", "fields"),
     ).filter(F.col("line_no") >= 1)
-    record = F.col("record")
-    fields = record if fmt == "txt" else F.array(*[record[f"f{i}"] for i in range(FIELD_SLOTS)])
     rows = exploded.select(
         "archive",
         "member",
@@ -146,7 +164,8 @@ def _delimited_rows(members: DataFrame, fmt: str) -> tuple[DataFrame, DataFrame]
         F.lit(fmt).alias("format"),
         "header",
         F.col("line_no").cast("long"),
-        fields.alias("fields"),
+        "fields",
+        "positions",
     )
     return heads, rows
 
@@ -155,8 +174,8 @@ def _xlsx_rows(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     books = members.filter(member_format("member") == "xlsx").select("archive", "member", "landed_at", "content")
     out = books.mapInPandas(xlsx_rows, XLSX_ROWS_SCHEMA).withColumn("format", F.lit("xlsx"))
     heads = out.filter(F.col("line_no").isNull()).select("archive", "member", "landed_at", "format", "header", "n_lines")
-    rows = out.filter(F.col("line_no").isNotNull()).select(
-        "archive", "member", "landed_at", "format", "header", "line_no", "fields"
+    rows = out.filter(F.col("line_no").isNotNull() & _readable(F.col("header"))).select(
+        "archive", "member", "landed_at", "format", "header", "line_no", "fields", header_positions(F.col("header")).alias("positions")
     )
     return heads, rows
 
@@ -166,7 +185,8 @@ def decode_members(members: DataFrame, formats: tuple[str, ...] = FORMATS) -> tu
 
     Returns ``(heads, rows)``: ``heads`` has one row per decoded member with
     its ``header`` (null when none can be read) and ``n_lines``; ``rows`` one
-    row per data line with ``header``, ``line_no`` (from 1) and ``fields``.
+    row per data line of readable members (a header with every needed
+    column) with ``header``, ``line_no`` (from 1) and ``fields``.
     """
     heads, rows = [], []
     for fmt in formats:
@@ -196,33 +216,43 @@ def missing_columns(header: Column) -> Column:
     return F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in checks]))
 
 
-def _field(header: Column, fields: Column, name: Column | str) -> Column:
-    target = F.lit(name) if isinstance(name, str) else name
-    index = F.array_position(header, target)
-    value = F.when(index > 0, F.try_element_at(fields, index.cast("int")))
-    return F.nullif(value, F.lit(""))
+def _readable(header: Column) -> Column:
+    """A header is readable when present and holding every needed column."""
+    return header.isNotNull() & (F.size(missing_columns(header)) == 0)
+
+
+def header_positions(header: Column) -> Column:
+    """1-based position in ``header`` of the column each ledger field is read from (0 or null when absent)."""
+    def at(name: Column | str) -> Column:
+        return F.array_position(header, F.lit(name) if isinstance(name, str) else name).cast("int")
+
+    return F.struct(
+        at(DATE_COLUMN).alias("data"),
+        at(registration_column(header)).alias("reg_ans"),
+        at(ACCOUNT_CODE_COLUMN).alias("cd_conta"),
+        at(DESCRIPTION_COLUMN).alias("descricao"),
+        at(OPENING_COLUMN).alias("vl_saldo_inicial"),
+        at(CLOSING_COLUMN).alias("vl_saldo_final"),
+    )
+
+
+BOUND_FIELDS = ["data", "reg_ans", "cd_conta", "descricao", "vl_saldo_inicial", "vl_saldo_final"]
 
 
 def bind_ledger_columns(rows: DataFrame) -> DataFrame:
     """Decoded rows of readable ledger files to canonical ledger-line columns.
 
-    Files lacking a registration, description or balance column give no rows.
+    Files lacking a registration, description or balance column have no rows
+    here: :func:`decode_members` leaves them out.  Positions come with each
+    row from its member's header, worked out once per member.
     """
-    h, f = F.col("header"), F.col("fields")
-    readable = rows.filter(F.size(missing_columns(h)) == 0)
-    return readable.select(
-        "archive",
-        "member",
-        "landed_at",
-        "line_no",
-        _field(h, f, DATE_COLUMN).alias("data"),
-        _field(h, f, registration_column(h)).alias("reg_ans"),
-        _field(h, f, ACCOUNT_CODE_COLUMN).alias("cd_conta"),
-        _field(h, f, DESCRIPTION_COLUMN).alias("descricao"),
-        _field(h, f, OPENING_COLUMN).alias("vl_saldo_inicial"),
-        _field(h, f, CLOSING_COLUMN).alias("vl_saldo_final"),
-        "format",
-    )
+    fields, positions = F.col("fields"), F.col("positions")
+
+    def value(name: str) -> Column:
+        index = positions[name]
+        return F.nullif(F.when(index > 0, F.try_element_at(fields, index)), F.lit("")).alias(name)
+
+    return rows.select("archive", "member", "landed_at", "line_no", *[value(n) for n in BOUND_FIELDS], "format")
 
 
 def scan_ledger_files(members: DataFrame, formats: tuple[str, ...] = FORMATS) -> DataFrame:
