@@ -67,7 +67,11 @@ def expense_by_state_modality(enriched: DataFrame) -> DataFrame:
 
 
 def preview_per_archive(facts: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` facts of each archive by member, line and registry order (a group limit)."""
+    """The first ``n`` facts of each archive by member, line and registry order (a group limit).
+
+    Spark plans a partial group limit before the shuffle, so each task sends
+    at most ``n`` rows per archive and no task sorts a whole archive.
+    """
     w = Window.partitionBy("archive").orderBy("member", "line_no", "ord")
     ranked = facts.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("rank") <= n)

@@ -56,11 +56,13 @@ def salt_buckets(spark: SparkSession) -> int:
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows (one counting job).
 
-    Only call this on dimension-sized inputs (registry, delivery lists), whose
-    count is a cheap scan; it is the proven size bound behind every broadcast.
+    Only call this on dimension-sized inputs (registry, delivery lists).  A
+    plain count is a distributed partial aggregation; a count over a limit
+    would gather up to ``max_rows`` rows into one task.  It is the proven
+    size bound behind every broadcast.
     """
     limit = broadcast_limit(df.sparkSession) if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+    return df.count() <= limit
 
 
 def checkpoint_root(spark: SparkSession) -> str:

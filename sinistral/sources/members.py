@@ -27,6 +27,7 @@ from sinistral.constants import (
     OPENING_COLUMN,
     REGISTRATION_ALIASES,
 )
+from sinistral.session import fits_broadcast
 from sinistral.sources import xlsx as _xlsx
 from sinistral.sources.xlsx import XLSX_ROWS_SCHEMA, xlsx_rows
 
@@ -76,14 +77,16 @@ def member_format(member: Column | str) -> Column:
 def latest_deliveries(members: DataFrame) -> DataFrame:
     """Only the greatest ``landed_at`` of each (archive, member), the version later jobs read.
 
-    Ties on the greatest time are copies, so one of them is kept.  The
-    aggregation keeps only small key columns on the shuffle; the content is
-    fetched by a join on the chosen delivery.
+    The aggregate keeps only small key columns on its shuffle, and the
+    members are filtered against it map-side (a broadcast semi-join behind a
+    size check), so file bytes never cross the network here. Copies of one
+    delivery (equal archive, member and landed_at) are identical files;
+    their lines are collapsed where lines are de-duplicated, which is far
+    cheaper than comparing whole files.
     """
     latest = members.groupBy("archive", "member").agg(F.max("landed_at").alias("landed_at"))
-    return members.join(latest, ["archive", "member", "landed_at"], "left_semi").dropDuplicates(
-        ["archive", "member", "landed_at"]
-    )
+    side = F.broadcast(latest) if fits_broadcast(latest) else latest
+    return members.join(side, ["archive", "member", "landed_at"], "left_semi")
 
 
 def _strip_quotes(name: Column) -> Column:
@@ -137,6 +140,10 @@ def _delimited_rows(members: DataFrame, fmt: str) -> tuple[DataFrame, DataFrame]
     many times over.
     """
     with_lines = _delimited_lines(members, fmt)
+    parse = _parse_line(fmt)
+    description_at = F.col("positions")["descricao"]
+    # Claims lines counted per member in one pass over its lines, without exploding them.
+    claims = F.filter("lines", lambda line, i: (i >= 1) & (F.try_element_at(parse(line), description_at) == CLAIMS_ACCOUNT))
     heads = with_lines.select(
         "archive",
         "member",
@@ -144,11 +151,12 @@ def _delimited_rows(members: DataFrame, fmt: str) -> tuple[DataFrame, DataFrame]
         F.lit(fmt).alias("format"),
         "header",
         F.greatest(F.size("lines") - 1, F.lit(0)).cast("long").alias("n_lines"),
+        F.when(_readable(F.col("header")), F.size(claims)).otherwise(F.lit(0)).cast("long").alias("n_claims"),
     )
     # Unreadable members are dropped inside the generator (exploding null gives
     # no rows): as a filter, the optimizer would push the header test below
     # the generator and decode every file once per header check.
-    parsed = F.when(_readable(F.col("header")), F.transform("lines", _parse_line(fmt)))
+    parsed = F.when(_readable(F.col("header")), F.transform("lines", parse))
     exploded = with_lines.select(
         "archive",
         "member",
@@ -173,7 +181,9 @@ def _delimited_rows(members: DataFrame, fmt: str) -> tuple[DataFrame, DataFrame]
 def _xlsx_rows(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     books = members.filter(member_format("member") == "xlsx").select("archive", "member", "landed_at", "content")
     out = books.mapInPandas(xlsx_rows, XLSX_ROWS_SCHEMA).withColumn("format", F.lit("xlsx"))
-    heads = out.filter(F.col("line_no").isNull()).select("archive", "member", "landed_at", "format", "header", "n_lines")
+    heads = out.filter(F.col("line_no").isNull()).select(
+        "archive", "member", "landed_at", "format", "header", "n_lines", "n_claims"
+    )
     rows = out.filter(F.col("line_no").isNotNull() & _readable(F.col("header"))).select(
         "archive", "member", "landed_at", "format", "header", "line_no", "fields", header_positions(F.col("header")).alias("positions")
     )
@@ -184,7 +194,8 @@ def decode_members(members: DataFrame, formats: tuple[str, ...] = FORMATS) -> tu
     """Decode members of the given formats.
 
     Returns ``(heads, rows)``: ``heads`` has one row per decoded member with
-    its ``header`` (null when none can be read) and ``n_lines``; ``rows`` one
+    its ``header`` (null when none can be read), ``n_lines`` and ``n_claims``
+    (data lines of a readable member described as the claims account); ``rows`` one
     row per data line of readable members (a header with every needed
     column) with ``header``, ``line_no`` (from 1) and ``fields``.
     """
@@ -275,12 +286,7 @@ def file_status(members: DataFrame) -> DataFrame:
     ``status`` is ``ignored`` (other suffix), ``unreadable`` (no header),
     ``missing_columns`` or ``read``.
     """
-    heads, rows = decode_members(members)
-    claims = (
-        bind_ledger_columns(rows)
-        .groupBy("archive", "member", "landed_at")
-        .agg(F.count_if(F.col("descricao") == CLAIMS_ACCOUNT).alias("n_claims"))
-    )
+    heads, _ = decode_members(members)
     missing = missing_columns(F.col("header"))
     status = (
         F.when(F.col("header").isNull(), F.lit("unreadable"))
@@ -295,8 +301,8 @@ def file_status(members: DataFrame) -> DataFrame:
         status.alias("status"),
         F.when(F.col("header").isNotNull(), missing).otherwise(F.array().cast("array<string>")).alias("missing"),
         "n_lines",
-    )
-    decoded = decoded.join(claims, ["archive", "member", "landed_at"], "left").select(
+        "n_claims",
+    ).select(
         "archive",
         "member",
         "landed_at",
