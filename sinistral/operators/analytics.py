@@ -29,6 +29,25 @@ def operator_quarter_change(consolidated: DataFrame) -> DataFrame:
     return joined.select(*CONSOLIDATED_COLUMNS, "prev_total", change.alias("change"), growth.alias("growth"))
 
 
+def expense_outlier_scores(consolidated: DataFrame) -> DataFrame:
+    """Each quarterly total against the company's own history: mean, sample deviation and z-score.
+
+    The statistics run over all of a company's quarterly rows (one per
+    quarter, so a window partition is bounded by the calendar, not the
+    data).  ``zscore`` is null when the deviation is null (one quarter) or 0.
+    """
+    company = Window.partitionBy("cnpj", "legal_name")
+    total = F.col("total_expense").cast("double")
+    scored = consolidated.select(
+        *CONSOLIDATED_COLUMNS,
+        F.avg(total).over(company).alias("company_mean"),
+        F.stddev_samp(total).over(company).alias("company_stddev"),
+        F.count("*").over(company).alias("n_quarters"),
+    )
+    z = F.when(F.col("company_stddev") != 0, (total - F.col("company_mean")) / F.col("company_stddev"))
+    return scored.withColumn("zscore", z)
+
+
 def quarter_totals(consolidated: DataFrame) -> DataFrame:
     """Sum of total_expense per (year, quarter): one row per quarter."""
     return consolidated.groupBy("year", "quarter").agg(F.sum("total_expense").alias("_quarter_total"))

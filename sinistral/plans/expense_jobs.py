@@ -110,6 +110,11 @@ def operator_quarter_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.operator_quarter_change(consolidate_all_quarters(spark, data_dir))
 
 
+def expense_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each company's quarterly total is against its own quarters: mean, deviation and z-score."""
+    return analytics.expense_outlier_scores(consolidate_all_quarters(spark, data_dir))
+
+
 def expense_by_state_modality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expense of the latest quarters by state and kind of operator."""
     return analytics.expense_by_state_modality(enrich_consolidated_job(spark, data_dir))
@@ -259,6 +264,18 @@ FROM cons c LEFT JOIN cons p
   ON c.cnpj = p.cnpj AND c.legal_name = p.legal_name
  AND p.year * 4 + p.quarter = c.year * 4 + c.quarter - 1"""
 
+EXPENSE_OUTLIER_SCORES_SQL = facts_cte("archives") + f""",
+cons AS ({CONSOLIDATE_SELECT}),
+stats AS (
+    SELECT *, avg(CAST(total_expense AS DOUBLE)) OVER w AS company_mean,
+           stddev_samp(CAST(total_expense AS DOUBLE)) OVER w AS company_stddev,
+           count(*) OVER w AS n_quarters
+    FROM cons WINDOW w AS (PARTITION BY cnpj, legal_name)
+)
+SELECT *, CASE WHEN company_stddev <> 0
+               THEN (CAST(total_expense AS DOUBLE) - company_mean) / company_stddev END AS zscore
+FROM stats"""
+
 EXPENSE_BY_STATE_MODALITY_SQL = f"""
 WITH enriched AS ({ENRICH_CONSOLIDATED_SQL})
 SELECT year, quarter, state, modality, count(DISTINCT cnpj) AS n_companies,

@@ -28,6 +28,7 @@ CASES = [
     (E.enrichment_row_guard, E.ENRICHMENT_ROW_GUARD_SQL),
     (E.operator_quarter_change, E.OPERATOR_QUARTER_CHANGE_SQL),
     (E.expense_by_state_modality, E.EXPENSE_BY_STATE_MODALITY_SQL),
+    (E.expense_outlier_scores, E.EXPENSE_OUTLIER_SCORES_SQL),
     (E.top_operators_by_quarter, E.TOP_OPERATORS_BY_QUARTER_SQL),
     (E.operator_expense_share, E.OPERATOR_EXPENSE_SHARE_SQL),
     (E.stage_counts, E.STAGE_COUNTS_SQL),
