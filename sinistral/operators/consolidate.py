@@ -8,11 +8,12 @@ registry, never on the facts themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sinistral.constants import MONEY, MONEY_SUM
 from sinistral.operators.facts import fact_order_key
+from sinistral.operators.registry_audit import number_within_groups
 
 GROUP_KEYS = ["cnpj", "legal_name", "quarter", "year"]
 
@@ -80,12 +81,13 @@ def name_first_facts(facts: DataFrame) -> DataFrame:
 
 def rank_names_first_seen(facts: DataFrame) -> DataFrame:
     """Each tax ID's distinct names numbered from 1 by their first appearance among the facts."""
-    firsts = name_first_facts(facts)
-    w = Window.partitionBy("cnpj").orderBy("first_key", "legal_name")
-    return firsts.select(
+    firsts = name_first_facts(facts).withColumn("_order", F.struct("first_key", "legal_name"))
+    # Skew-safe numbering: a tax ID with very many names is spread over many tasks.
+    ranked = number_within_groups(firsts, "cnpj", "_order")
+    return ranked.select(
         "cnpj",
         "legal_name",
-        F.row_number().over(w).cast("int").alias("first_rank"),
+        F.col("_pos").cast("int").alias("first_rank"),
         "n_facts",
         "first",
     )

@@ -31,15 +31,48 @@ def first_per_cnpj(registry: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_n") == 1).drop("_n")
 
 
+def number_within_groups(df: DataFrame, key: str, order: str, slices: int | None = None) -> DataFrame:
+    """Add ``_pos`` (1-based position within the ``key`` group by ``order``) and ``_size`` (the group's rows).
+
+    ``order`` must be unique.  Rows are range-partitioned on (key, order), so
+    a key holding a third of all rows is cut into many slices instead of
+    sorted by one task.  Each slice numbers its own rows, and a small table
+    of per-slice counts (at most one row per slice and key) gives each
+    slice's offset within its group.  The slicing is materialised once so
+    both uses see the same slices.
+    """
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = cut_lineage(df.repartitionByRange(n, key, order).withColumn("_slice", F.spark_partition_id()))
+    counts = sliced.groupBy("_slice", key).agg(F.count("*").alias("_count"))
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("_slice").alias("_o_slice"),
+        F.col(key).alias("_o_key"),
+        F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_count").over(Window.partitionBy(key)).alias("_size"),
+    )
+    local = Window.partitionBy("_slice", key).orderBy(order)
+    numbered = sliced.withColumn("_local", F.row_number().over(local))
+    # Null keys form a group of their own, so the join is null-safe.
+    same = (F.col("_slice") == F.col("_o_slice")) & F.col(key).eqNullSafe(F.col("_o_key"))
+    joined = numbered.join(offsets, same)
+    return joined.withColumn("_pos", F.col("_local") + F.col("_offset")).drop(
+        "_slice", "_local", "_offset", "_o_slice", "_o_key"
+    )
+
+
 def duplicate_cnpj_rows(registry: DataFrame) -> DataFrame:
-    """Rows whose tax-ID text occurs on several rows, numbered in file order, with the group size."""
-    by_cnpj = Window.partitionBy("cnpj")
-    numbered = registry.filter(F.col("cnpj").isNotNull()).select(
-        *REGISTRY_COLUMNS,
-        F.row_number().over(by_cnpj.orderBy("ord")).cast("int").alias("dup_no"),
-        F.count("*").over(by_cnpj).alias("n_rows"),
+    """Rows whose tax-ID text occurs on several rows, numbered in file order, with the group size.
+
+    Numbering is skew-safe (:func:`number_within_groups`): a tax ID on a
+    large share of all rows, such as an all-zeros placeholder, is spread
+    over many tasks.
+    """
+    rows = registry.filter(F.col("cnpj").isNotNull()).select(*REGISTRY_COLUMNS)
+    numbered = number_within_groups(rows, "cnpj", "ord")
+    return numbered.filter(F.col("_size") >= 2).select(
+        *REGISTRY_COLUMNS, F.col("_pos").cast("int").alias("dup_no"), F.col("_size").alias("n_rows")
     )
-    return numbered.filter(F.col("n_rows") >= 2)
 
 
 def registry_audit(registry: DataFrame) -> DataFrame:
