@@ -97,9 +97,11 @@ def registry_conflicts_wide(registry: DataFrame, width: int = CONFLICT_REPORT_WI
     null; ``conflict_columns`` is joined by ', '; ``n_rows`` is the true count.
     """
     audit = registry_audit(registry)
+    # The first rows per tax ID are chosen before the join, where the rank
+    # filter plans as a partial group limit ahead of the shuffle.
     w = Window.partitionBy("cnpj").orderBy("ord")
-    rows = registry.join(audit.select("cnpj", "conflict_columns"), "cnpj").withColumn("_n", F.row_number().over(w))
-    rows = rows.filter(F.col("_n") <= width)
+    firsts = registry.filter(F.col("cnpj").isNotNull()).withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= width)
+    rows = firsts.join(audit.select("cnpj", "conflict_columns"), "cnpj")
     marked = {
         c: F.when(F.array_contains("conflict_columns", c) & F.col(c).isNotNull(), F.concat(F.col(c), F.lit(CONFLICT_MARK))).otherwise(F.col(c))
         for c in AUDITED
