@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sinistral.operators.facts import FACT_COLUMNS, match_registry
 from sinistral.operators.joins import Dimension
-from sinistral.operators.ledger import claims_only, with_archive_period, with_expense
+from sinistral.operators.ledger import CLAIMS_LINE_COLUMNS, LINE_KEY, claims_only, with_archive_period, with_expense
 from sinistral.functions.period import is_archive_name
 from sinistral.session import cut_lineage
 
@@ -77,19 +77,21 @@ def merge_deliveries(lines: DataFrame, registry: Dimension, table_dir: str) -> i
         return 0
 
     claims = claims_only(scoped).join(winners, ["archive", "member", "landed_at"], "left_semi")
-    claims = claims.dropDuplicates(["archive", "member", "line_no", "landed_at"])
+    # Rows equal in the line key are copies: a hash distinct over the needed columns collapses them.
+    claims = claims.select(*LINE_KEY, *CLAIMS_LINE_COLUMNS).distinct()
     parsed = with_archive_period(with_expense(claims))
     # Materialised on its own so the union below starts from fresh plans.
     new_rows = cut_lineage(match_registry(parsed, registry, keep=["landed_at"]).select(*TABLE_COLUMNS))
 
     data_path = os.path.join(table_dir, DATA)
     old = _read_or_none(spark, data_path)
+    rewritten = new_rows
     if old is not None:
         touched = winners.select("archive").distinct()
         kept_old = old.select(*TABLE_COLUMNS).join(touched, "archive", "left_semi")
         kept_old = kept_old.join(winners.select("archive", "member"), ["archive", "member"], "left_anti")
-        new_rows = kept_old.unionByName(new_rows)
-    rewritten = cut_lineage(new_rows)
+        # Materialised before the overwrite: the table cannot be rewritten while it is read.
+        rewritten = cut_lineage(kept_old.unionByName(new_rows))
     (
         rewritten.write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
