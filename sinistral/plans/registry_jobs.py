@@ -16,7 +16,7 @@ def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cnpj_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct tax-ID text of the registry with its digits and the two-check-digit verdict."""
+    """Every distinct tax-ID text of the registry with its digits and the result of the two-check-digit rule."""
     return audit.cnpj_validation(_registry(spark, data_dir))
 
 
