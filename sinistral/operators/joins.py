@@ -2,10 +2,12 @@
 
 A dimension side (the registry or a subset of its keys) is broadcast when it
 has at most ``sinistral.broadcast.maxRows`` rows.  Beyond that the join is a
-shuffle join salted on the large side: every large-side row gets one of
-``sinistral.join.saltBuckets`` salts from a hash of its own columns and the
-small side is copied once per salt, so a registration number or tax ID
-carrying a third of all lines is spread over that many tasks instead of one.
+shuffle join salted on hot keys only: keys of the large side holding more
+than half a shuffle partition's fair share of rows get one of
+``sinistral.join.saltBuckets`` salts per row (from a hash of its own
+columns), and only their dimension rows are copied once per salt.  A
+registration number or tax ID carrying a third of all lines is spread over
+that many tasks, while the rest of the dimension is not copied at all.
 Adaptive skew-join splitting stays on as a second line of defence.
 """
 
@@ -16,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sinistral.session import fits_broadcast, replicated, salt_buckets, salted
+from sinistral.session import fits_broadcast, salt_buckets
 
 
 @dataclass(frozen=True)
@@ -58,14 +60,34 @@ def join_dimension(
         return big.join(F.broadcast(dim.df), on, how)
     buckets = salt_buckets(big.sparkSession)
     seed = salt_from or big.columns
-    left = salted(big, buckets, seed)
-    right = replicated(dim.df, buckets)
+    big_keys, dim_keys = (on, on) if isinstance(on, list) else on_columns
+    hot = hot_keys(big, big_keys)
+    marked = big.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), big_keys, "left")
+    left = marked.withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*seed), F.lit(buckets))).otherwise(F.lit(0)).cast("int")
+    ).drop("_hot")
+    hot_dim = hot.select(*[F.col(b).alias(d) for b, d in zip(big_keys, dim_keys)]).withColumn("_hot", F.lit(True))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    right = dim.df.join(F.broadcast(hot_dim), dim_keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
     if isinstance(on, list):
         joined = left.join(right, on + ["_salt"], how)
     else:
-        big_keys, dim_keys = on_columns
         cond = F.lit(True)
         for bk, dk in zip(big_keys, dim_keys):
             cond = cond & (left[bk] == right[dk])
         joined = left.join(right, cond & (left["_salt"] == right["_salt"]), how)
     return joined.drop("_salt")
+
+
+def hot_keys(big: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys of ``big`` holding more than half a shuffle partition's fair share of its rows.
+
+    At most twice the number of shuffle partitions keys can pass, so the
+    result is always small enough to broadcast.  A partial aggregation over
+    the key columns only, plus one count.
+    """
+    parts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = big.groupBy(*keys).agg(F.count("*").alias("_n")).persist()
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    threshold = max(1, total // (2 * parts))
+    return counts.filter(F.col("_n") > threshold).select(*keys)

@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Session key for the most rows a side may have to be broadcast to every task.
 BROADCAST_ROWS_KEY = "sinistral.broadcast.maxRows"
@@ -103,13 +102,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (survives executor loss) and drop its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def salted(df: DataFrame, buckets: int, seed_cols: list[str]) -> DataFrame:
-    """Add a deterministic ``_salt`` in [0, buckets) from a hash of ``seed_cols``."""
-    return df.withColumn("_salt", F.pmod(F.xxhash64(*seed_cols), F.lit(buckets)).cast("int"))
-
-
-def replicated(df: DataFrame, buckets: int) -> DataFrame:
-    """Copy every row once per salt value, as the partner of :func:`salted`."""
-    return df.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
