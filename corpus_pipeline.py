@@ -39,8 +39,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents drawn so that each domain's tokens meet its target weight."""
-    return mix(docs, spark.read.parquet(os.path.join(data_dir, "labels.parquet")))
+    """Documents drawn so that toxic text keeps a quarter of its tokens; other domains keep theirs."""
+    return mix(docs, spark.read.parquet(os.path.join(data_dir, "labels.parquet")), {"toxic": 0.25})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
