@@ -26,21 +26,17 @@ from sinistral.llm.components import connected_components
 from sinistral.llm.wordhash import shingle_sets
 from sinistral.session import cut_lineage
 
-# Hash bits kept for an n-gram beside the number of its fragment.
-_LOW = np.uint64((1 << 40) - 1)
 # Fragments in which the overlap of a pair is counted.
 PAIR_FRAGMENTS = 4
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """The low 40 bits of each value, five bytes each."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+    """The low 32 bits of each hash; the number of its fragment stands for the high ones."""
+    return values.astype("<u4").tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // 5, 8), np.uint8)
-    wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return wide.view("<u8").ravel()
+    return np.frombuffer(data, "<u4")
 
 
 def _cut(width: int, fragments: int):
@@ -114,7 +110,7 @@ def _gather(percent: int):
             owner = np.repeat(np.arange(len(count)), count)
             keep = alive[owner]
             owners.append(owner[keep])
-            grams.append(_unpack(packed)[keep].astype(np.int64) | (fragment << 40))
+            grams.append(_unpack(packed)[keep].astype(np.int64) | (fragment << 32))
         owner, gram = np.concatenate(owners), np.concatenate(grams)
         order = np.lexsort((gram, owner))
         ends = np.concatenate([[0], np.cumsum(np.where(alive, total, 0))]).astype(np.int32)
@@ -142,11 +138,14 @@ def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _leader_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links of documents to the first of those with the same smallest, or the same greatest, n-gram."""
+    """Links of documents to a leader of those with the same smallest, or the same greatest, n-gram.
+
+    The leader has the fewest n-grams of its own, so it is near the text that the others were copied from.
+    """
     pairs = None
     for key in (F.array_min("grams"), F.array_max("grams")):
-        keyed = sets.select("doc_id", key.alias("key"))
-        leaders = keyed.groupBy("key").agg(F.min("doc_id").alias("a"))
+        keyed = sets.select("doc_id", "own", key.alias("key"))
+        leaders = keyed.groupBy("key").agg(F.min(F.struct("own", "doc_id")).alias("first")).select("key", F.col("first.doc_id").alias("a"))
         found = keyed.join(leaders, "key").filter("doc_id != a").select("a", F.col("doc_id").alias("b"))
         pairs = found if pairs is None else pairs.union(found)
     return _overlaps(pairs.distinct(), sets, percent)
@@ -157,18 +156,21 @@ def _pairs_apart(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
 
     Two sets as similar as asked for share one of their first
     ``n - ceil(n * percent / 100) + 1`` n-grams in any global order; rare
-    ones come first here.  A list of holders within one group gives no pair.
-    In others, members of its commonest group only meet the rest.
+    ones come first here.  At the first n-gram that a pair shares, the n-grams
+    left from there on bound its overlap.  A list of holders within one group
+    gives no pair.  In others, members of its commonest group only meet the rest.
     """
     labelled = sets.join(groups.toDF("doc_id", "label"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    holders = labelled.select("doc_id", "n_shingles", "label", F.explode("prefix").alias("gram"))
+    holders = labelled.select("doc_id", "n_shingles", "own", "label", F.posexplode("prefix").alias("at", "gram"))
+    holders = holders.withColumn("left", F.col("n_shingles") - F.col("own") - F.col("at")).drop("own", "at")
     mixed = (
         holders.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.mode("label").alias("common"))
         .filter("low != high").select("gram", "common")
     )
     holders = holders.join(mixed, "gram")
-    one = holders.filter("label != common").select("gram", F.col("doc_id").alias("x"), F.col("label").alias("x_label"), F.col("n_shingles").alias("x_n"))
-    fits = F.expr(f"100 * least(x_n, n_shingles) >= {percent} * greatest(x_n, n_shingles)")
+    one = holders.filter("label != common").select("gram", F.col("doc_id").alias("x"), F.col("label").alias("x_label"), F.col("n_shingles").alias("x_n"), F.col("left").alias("x_left"))
+    most = F.least("x_left", "left")
+    fits = 100 * most >= percent * (F.col("x_n") + F.col("n_shingles") - most)
     met = one.join(holders, "gram").filter((F.col("x_label") != F.col("label")) & fits)
     return met.select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
 
@@ -204,7 +206,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     spare = F.expr(f"size(ranked) - cast(ceil(n_shingles * {percent} / 100) as int) + 1")
     sets = cut_lineage(
         firsts.select("doc_id", "n_shingles").join(ranked, "doc_id").filter(spare > 0)
-        .select("doc_id", "n_shingles", F.col("ranked.gram").alias("grams"), F.slice("ranked.gram", F.lit(1), spare).alias("prefix"))
+        .select("doc_id", "n_shingles", (F.col("n_shingles") - F.size("ranked")).alias("own"), F.col("ranked.gram").alias("grams"), F.slice("ranked.gram", F.lit(1), spare).alias("prefix"))
     )
 
     near = cut_lineage(_leader_links(sets, percent))
