@@ -27,9 +27,14 @@ def invalid_facts(facts: DataFrame) -> DataFrame:
 
 
 def exact_mean(total, count):
-    """Half-even two-place mean of decimal cents; exact for any realistic group size."""
-    quotient = F.try_divide(total.cast("decimal(28,2)"), count.cast("decimal(10,0)"))
-    return F.bround(quotient, 2).try_cast(MONEY)
+    """Half-even two-place mean; exact at any group size, as it divides whole cents and looks at the remainder."""
+    cents = F.abs(total.cast("decimal(28,2)") * 100).cast("decimal(30,0)")
+    n = F.nullif(count.cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)"))
+    rest = cents % n
+    whole = ((cents - rest) / n).cast("decimal(30,0)")
+    up = (2 * rest > n) | ((2 * rest == n) & (whole % 2 == 1))
+    mean = (whole + F.when(up, 1).otherwise(0)) / 100
+    return F.when(total < 0, -mean).otherwise(mean).try_cast(MONEY)
 
 
 def quarterly_sum_mean(facts: DataFrame) -> DataFrame:

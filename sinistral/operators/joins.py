@@ -14,11 +14,13 @@ Adaptive skew-join splitting stays on as a second line of defence.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sinistral.session import fits_broadcast, salt_buckets
+from sinistral.session import cut_lineage, fits_broadcast, salt_buckets
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,9 @@ def join_dimension(
     seed = salt_from or big.columns
     big_keys, dim_keys = (on, on) if isinstance(on, list) else on_columns
     hot = hot_keys(big, big_keys)
-    marked = big.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), big_keys, "left")
+    flags = hot.toDF(*[f"_hot_{i}" for i in range(len(big_keys))]).withColumn("_hot", F.lit(True))
+    same = [big[k].eqNullSafe(flags[f"_hot_{i}"]) for i, k in enumerate(big_keys)]  # a null key can be hot too
+    marked = big.join(F.broadcast(flags), reduce(and_, same), "left").select(*big.columns, "_hot")
     left = marked.withColumn(
         "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*seed), F.lit(buckets))).otherwise(F.lit(0)).cast("int")
     ).drop("_hot")
@@ -87,7 +91,7 @@ def hot_keys(big: DataFrame, keys: list[str]) -> DataFrame:
     the key columns only, plus one count.
     """
     parts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = big.groupBy(*keys).agg(F.count("*").alias("_n")).persist()
+    counts = cut_lineage(big.groupBy(*keys).agg(F.count("*").alias("_n")))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     threshold = max(1, total // (2 * parts))
     return counts.filter(F.col("_n") > threshold).select(*keys)

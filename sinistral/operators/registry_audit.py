@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sinistral.constants import CONFLICT_MARK, CONFLICT_REPORT_WIDTH
 from sinistral.functions.cnpj import cnpj_defect
+from sinistral.operators.components import connected_components
 from sinistral.session import cut_lineage
 
 AUDITED = ("reg_id", "modality", "state")
@@ -148,38 +149,19 @@ def duplicate_registration_keys(registry: DataFrame) -> DataFrame:
     )
 
 
-def operator_identity_groups(registry: DataFrame, max_rounds: int = 64) -> DataFrame:
+def operator_identity_groups(registry: DataFrame) -> DataFrame:
     """Connected components of registry rows linked by equal tax-ID digits or registration keys.
 
-    Min-label propagation over the bipartite row-key graph: each round every
-    key takes the smallest label of its rows and every row the smallest
-    label of its keys.  Each round is two grouped aggregations and a join;
-    lineage is cut every few rounds in the shared checkpoint folder.  Stops
-    when no label changes.
+    Every row is linked to the first row with each of its keys, so a key on a
+    third of all rows gives one link per row, and links chain through any number of rows.
     """
-    links = registry.select(
-        "ord",
-        F.explode(
-            F.array_compact(
-                F.array(
-                    F.when(F.col("cnpj_digits") != "", F.concat(F.lit("c:"), "cnpj_digits")),
-                    F.when(F.col("reg_key").isNotNull(), F.concat(F.lit("r:"), "reg_key")),
-                )
-            )
-        ).alias("key"),
+    keys = F.array(
+        F.when(F.col("cnpj_digits") != "", F.concat(F.lit("c:"), "cnpj_digits")),
+        F.when(F.col("reg_key").isNotNull(), F.concat(F.lit("r:"), "reg_key")),
     )
-    links = cut_lineage(links)
-    labels = cut_lineage(registry.select("ord", F.col("ord").alias("label")))
-    for round_no in range(max_rounds):
-        key_labels = links.join(labels, "ord").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = links.join(key_labels, "key").groupBy("ord").agg(F.min("key_label").alias("offer"))
-        updated = labels.join(offered, "ord", "left").select(
-            "ord", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
-        )
-        updated = cut_lineage(updated)
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.select("ord", "label")
-        if changed == 0:
-            break
+    held = registry.select("ord", F.explode(F.array_compact(keys)).alias("key"))
+    firsts = held.groupBy("key").agg(F.min("ord").alias("first"))
+    groups = connected_components(held.join(firsts, "key").select("ord", "first")).toDF("ord", "label")
+    labels = registry.select("ord").join(groups, "ord", "left").select("ord", F.coalesce("label", "ord").alias("label"))
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     return labels.join(sizes, "label").select("ord", F.col("label").cast("long").alias("group_id"), "group_size")

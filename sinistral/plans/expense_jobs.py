@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sinistral.operators import analytics, consolidate
-from sinistral.operators.enrich import enrich_consolidated, enrichment_row_guard as guard_counts
+from sinistral.operators.enrich import checked_enrichment, enrich_consolidated, enrichment_row_guard as guard_counts
 from sinistral.operators.facts import FACT_COLUMNS
 from sinistral.operators.ledger import claims_only, derive_line_expense as line_expense
 from sinistral.constants import UNMATCHED_SENTINEL as _SENTINEL
 from sinistral.plans import inputs
+from sinistral.plans.registry_jobs import write_registry_audit
+from sinistral.plans.run import write_consolidation
 from sinistral.plans.sql_fragments import ACCOUNT_SQL, CONSOLIDATE_SELECT, FIRST_FACTS_CTE, facts_cte, parse_sql
+from sinistral.session import cut_lineage, work_dir, write_table
 
 
 def filter_claims_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +43,8 @@ def quarterly_sum_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consolidated table of the latest quarters (its side reports are separate jobs)."""
-    return quarterly_sum_mean(spark, data_dir)
+    """The consolidated table of the latest quarters; writes it with its three side reports."""
+    return write_consolidation(inputs.selected_facts(spark, data_dir), work_dir(spark, "consolidation"))
 
 
 def expense_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +84,7 @@ def multi_name_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     the registry is; otherwise the semi-join shuffles with skew splitting.
     """
     reg = inputs.registry(spark, data_dir)
-    facts = inputs.selected_facts(spark, data_dir)
+    facts = cut_lineage(inputs.selected_facts(spark, data_dir))
     cnpjs = consolidate.multi_name_cnpjs(facts)
     side = F.broadcast(cnpjs) if reg.broadcastable else cnpjs
     return facts.join(side, "cnpj", "left_semi").select(*FACT_COLUMNS)
@@ -94,20 +97,26 @@ def preview_per_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_consolidated_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consolidated expenses with registration, kind and state of the first registry row per tax ID."""
-    return enrich_consolidated(quarterly_sum_mean(spark, data_dir), inputs.registry(spark, data_dir))
+    """Consolidated expenses with registration, kind and state of the first registry row per tax ID.
+
+    Audits the registry first, fails if a row was added or lost, and writes the table.
+    """
+    registry, folder = inputs.registry(spark, data_dir), work_dir(spark, "enrichment")
+    write_registry_audit(registry.df, folder)
+    consolidated = cut_lineage(quarterly_sum_mean(spark, data_dir))
+    return write_table(checked_enrichment(consolidated, registry), folder, "enriched")
 
 
 def enrichment_row_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts before and after enrichment, and with the undeduplicated registry."""
     reg = inputs.registry(spark, data_dir)
-    consolidated = quarterly_sum_mean(spark, data_dir)
+    consolidated = cut_lineage(quarterly_sum_mean(spark, data_dir))
     return guard_counts(consolidated, enrich_consolidated(consolidated, reg), reg)
 
 
 def operator_quarter_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarter-over-quarter change of each company's total across archived quarters."""
-    return analytics.operator_quarter_change(consolidate_all_quarters(spark, data_dir))
+    return analytics.operator_quarter_change(cut_lineage(consolidate_all_quarters(spark, data_dir)))
 
 
 def expense_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +126,7 @@ def expense_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expense_by_state_modality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expense of the latest quarters by state and kind of operator."""
-    return analytics.expense_by_state_modality(enrich_consolidated_job(spark, data_dir))
+    return analytics.expense_by_state_modality(enrich_consolidated(quarterly_sum_mean(spark, data_dir), inputs.registry(spark, data_dir)))
 
 
 def top_operators_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +136,7 @@ def top_operators_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operator_expense_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's share of its quarter's total expense."""
-    return analytics.operator_expense_share(quarterly_sum_mean(spark, data_dir))
+    return analytics.operator_expense_share(cut_lineage(quarterly_sum_mean(spark, data_dir)))
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +150,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = inputs.registry(spark, data_dir)
     claims, archives = selected_claims_lines(inputs.lines(spark, data_dir))
     archives = archives.select("archive")
-    facts = inputs.selected_facts(spark, data_dir).persist()
+    facts = cut_lineage(inputs.selected_facts(spark, data_dir))
 
     def whole(stage: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count("*").alias("n")).select(F.lit(stage).alias("stage"), F.lit(None).cast("string").alias("archive"), "n")

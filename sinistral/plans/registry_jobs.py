@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sinistral.operators import registry_audit as audit
+from sinistral.session import work_dir, write_table
 from sinistral.sources import tables
 from sinistral.sources.registry import canonical_registry, registry_quarantine
 from sinistral.operators.registry_audit import REGISTRY_COLUMNS
@@ -31,8 +32,15 @@ def duplicate_cnpj_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated tax IDs whose registration, kind or state disagree."""
-    return audit.registry_audit(_registry(spark, data_dir))
+    """Repeated tax IDs whose registration, kind or state disagree; writes the wide report and the counts."""
+    return write_registry_audit(_registry(spark, data_dir), work_dir(spark, "registry-audit"))
+
+
+def write_registry_audit(registry: DataFrame, folder: str) -> DataFrame:
+    """Write ``conflicts``, ``conflicts_wide`` and ``conflict_counts`` tables to ``folder``; returns the conflicts."""
+    write_table(audit.registry_conflicts_wide(registry), folder, "conflicts_wide")
+    write_table(audit.registry_conflict_stats(registry), folder, "conflict_counts")
+    return write_table(audit.registry_audit(registry), folder, "conflicts")
 
 
 def registry_conflicts_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +64,18 @@ def operator_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registry row in canonical form with the reason its tax ID is rejected, or null."""
-    return registry_quarantine(_registry(spark, data_dir))
+    """Every registry row in canonical form with the reason its tax ID is rejected, or null.
+
+    Writes the ``accepted`` and the ``quarantined`` rows as tables of their own.
+    """
+    return write_registry_ingest(_registry(spark, data_dir), work_dir(spark, "registry-ingest"))
+
+
+def write_registry_ingest(registry: DataFrame, folder: str) -> DataFrame:
+    """Write both kinds of rows to ``folder``; returns all of them."""
+    judged = registry_quarantine(registry)
+    accepted = write_table(judged.filter("reason is null"), folder, "accepted")
+    return accepted.unionByName(write_table(judged.filter("reason is not null"), folder, "quarantined"))
 
 
 # Reference SQL (DuckDB, staged tables as views) stating what the jobs above return.

@@ -6,11 +6,15 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Session key for the most rows a side may have to be broadcast to every task.
 BROADCAST_ROWS_KEY = "sinistral.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Most bytes of values a broadcast side may hold, whatever its rows.
+BROADCAST_BYTES = 256 << 20
 
 # Session key for how many ways a join key is spread when a side is too big to broadcast.
 SALT_BUCKETS_KEY = "sinistral.join.saltBuckets"
@@ -53,7 +57,7 @@ def salt_buckets(spark: SparkSession) -> int:
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (one counting job).
+    """Whether ``df`` has at most ``max_rows`` rows and :data:`BROADCAST_BYTES` of values (one aggregation).
 
     Only call this on dimension-sized inputs (registry, delivery lists).  A
     plain count is a distributed partial aggregation; a count over a limit
@@ -61,7 +65,9 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     size bound behind every broadcast.
     """
     limit = broadcast_limit(df.sparkSession) if max_rows is None else max_rows
-    return df.count() <= limit
+    text = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if f.dataType.typeName() in ("string", "binary")]
+    rows, size = df.agg(F.count("*"), F.sum(sum(text, F.lit(8 * len(df.columns)))).cast("double")).first()
+    return rows <= limit and (size or 0) <= BROADCAST_BYTES
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -102,3 +108,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (survives executor loss) and drop its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there; other faults are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as the Parquet table ``name`` of ``folder`` and return the written table."""
+    path = os.path.join(folder, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -19,6 +19,7 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -35,38 +36,42 @@ try:
 except (ImportError, AttributeError, ValueError):
     pass
 
-ARCHIVE_MEMBER_SCHEMA = "archive string, member string, landed_at timestamp, content binary"
+ARCHIVE_MEMBER_SCHEMA = "path string, archive string, member string, landed_at timestamp, status string, content binary"
 
 # Members per pandas batch handed back to Spark.
 MEMBERS_PER_BATCH = 16
 
-_COLUMNS = ["archive", "member", "landed_at", "content"]
+_COLUMNS = ["path", "archive", "member", "landed_at", "status", "content"]
+# Bit of an entry's flags that says a password is needed.
+_ENCRYPTED = 1
 
 
-def _entries(archive: str, landed_at, data: bytes) -> Iterator[tuple]:
+def _entries(data: bytes) -> Iterator[tuple]:
+    """``(member, status, content)`` of each file name inside an archive; the last entry of a name counts."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(data))
-        infos = [i for i in zf.infolist() if not i.is_dir()]
+        infos = {i.filename: i for i in zf.infolist() if not i.is_dir()}
     except (zipfile.BadZipFile, OSError, ValueError):
-        yield (archive, None, landed_at, None)
+        yield None, "unreadable", None
         return
     with zf:
-        for info in infos:
+        for name, info in infos.items():
+            if info.flag_bits & _ENCRYPTED:
+                yield name, "encrypted", None
+                continue
             try:
-                content = zf.read(info)
-            except (zipfile.BadZipFile, OSError, ValueError, NotImplementedError):
-                continue  # an entry that cannot be inflated is left out
-            yield (archive, info.filename, landed_at, content)
+                yield name, "read", zf.read(info)
+            except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError):
+                yield name, "damaged", None
 
 
 def expand_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body: archive files ``(path, modificationTime, content)`` to member rows."""
     for batch in batches:
         for rec in batch.itertuples(index=False):
-            name = posixpath.basename(str(rec.path))
-            chunk = []
-            for row in _entries(name, rec.modificationTime, bytes(rec.content)):
-                chunk.append(row)
+            path, chunk = str(rec.path), []
+            for member, status, content in _entries(bytes(rec.content)):
+                chunk.append((path, posixpath.basename(path), member, rec.modificationTime, status, content))
                 if len(chunk) >= MEMBERS_PER_BATCH:
                     yield pd.DataFrame.from_records(chunk, columns=_COLUMNS)
                     chunk = []
@@ -85,13 +90,18 @@ def archive_files(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFr
 
 
 def expanded(files: DataFrame) -> DataFrame:
-    """Member rows of ``binaryFile`` archive rows, plus one row without a member per broken archive."""
+    """One row per file inside each archive of ``binaryFile`` rows, with its ``status``.
+
+    ``read``, ``encrypted`` (needs a password) or ``damaged`` (fails to unpack or its
+    checksum); content is null unless read.  A file that is no ZIP archive gives one
+    ``unreadable`` row without a member.
+    """
     return files.select("path", "modificationTime", "content").mapInPandas(expand_archives, ARCHIVE_MEMBER_SCHEMA)
 
 
 def read_archives(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
     """Every member of every archive under ``path``, in the archive-member layout."""
-    return expanded(archive_files(spark, path, glob)).filter(F.col("member").isNotNull())
+    return expanded(archive_files(spark, path, glob)).filter("status = 'read'").select("archive", "member", "landed_at", "content")
 
 
 def archive_status(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:

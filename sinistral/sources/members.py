@@ -3,7 +3,7 @@
 An archive member row is ``(archive, member, landed_at, content)``.  Members
 ending exactly ``.csv`` (';'-separated) or ``.txt`` (tab-separated) are
 decoded entirely inside the JVM: the Latin-1 bytes are decoded, split into
-lines and each line parsed by Spark's CSV parser (``from_csv``).  Workbook
+lines and each line split into its fields.  Workbook
 members (``.xlsx``) go through :mod:`sinistral.sources.xlsx` in
 ``mapInPandas``.  Both paths produce the same shape, one row per data line
 with the member's header, and share one header binder, so column order and
@@ -42,10 +42,8 @@ except (ImportError, AttributeError, ValueError):
 
 FORMATS = ("csv", "txt", "xlsx")
 
-# Fields per delimited line kept by the CSV parser; ledger files have six.
-FIELD_SLOTS = 32
-
-_CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A field of a ';'-separated line: quoted, with doubled quotes inside, or plain.
+_CSV_FIELD = r'''("[^"]*+(?:""[^"]*+)*+"|[^;]*)(?:;|$)'''
 
 # A UTF-8 byte-order mark as it reads after Latin-1 decoding.
 _BOM_AS_LATIN1 = "^\u00ef\u00bb\u00bf"
@@ -110,23 +108,23 @@ def _delimited_lines(members: DataFrame, fmt: str) -> DataFrame:
 
 
 def _parse_line(fmt: str):
-    """Per-line parser to an array of fields: a tab split for ``.txt``, a ';' split or Spark's CSV parser for ``.csv``.
+    """Per-line parser to an array of fields: a tab split for ``.txt``, a ';' split outside quotes for ``.csv``.
 
-    Only a line holding a double quote needs the CSV parser; any other line
-    parses to exactly its ';'-split, which is far cheaper.  The parser's
-    struct is bound to a lambda variable once and turned into an array, so
-    a quoted line is parsed once however many fields are read from it.
+    Only a line holding a double quote is matched field by field; any other
+    line parses to exactly its ';'-split, which is far cheaper.  Lines may have
+    any number of fields.
     """
     if fmt == "txt":
         return lambda line: F.split(line, "\t")
-    schema = ", ".join(f"f{i} string" for i in range(FIELD_SLOTS))
+
+    def unquoted(field: Column) -> Column:
+        quoted = (F.length(field) > 1) & F.startswith(field, F.lit('"')) & F.endswith(field, F.lit('"'))
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(quoted, inner).otherwise(field)
 
     def parse(line: Column) -> Column:
-        as_array = F.transform(
-            F.array(F.from_csv(line, schema, _CSV_OPTIONS)),
-            lambda parsed: F.array(*[parsed[f"f{i}"] for i in range(FIELD_SLOTS)]),
-        )
-        return F.when(line.contains('"'), as_array[0]).otherwise(F.split(line, ";"))
+        fields = F.transform(F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1), unquoted)
+        return F.when(line.contains('"'), fields).otherwise(F.split(line, ";"))
 
     return parse
 
@@ -218,11 +216,14 @@ def registration_column(header: Column) -> Column:
 
 def missing_columns(header: Column) -> Column:
     """Needed columns absent from a header, as ``reg_id``, ``description``, ``opening``, ``closing``."""
+    def has(name: str) -> Column:
+        return F.coalesce(F.array_contains(header, name), F.lit(False))  # null if another header cell is blank
+
     checks = [
         ("reg_id", registration_column(header).isNotNull()),
-        ("description", F.array_contains(header, DESCRIPTION_COLUMN)),
-        ("opening", F.array_contains(header, OPENING_COLUMN)),
-        ("closing", F.array_contains(header, CLOSING_COLUMN)),
+        ("description", has(DESCRIPTION_COLUMN)),
+        ("opening", has(OPENING_COLUMN)),
+        ("closing", has(CLOSING_COLUMN)),
     ]
     return F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in checks]))
 

@@ -31,3 +31,7 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LISTING_PAGES)
+
+
+def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "archive_files")

@@ -6,10 +6,10 @@ delivery.  An older or already applied delivery changes nothing, so
 applying the same deliveries twice, or in any order, gives the same table.
 
 Layout under ``table_dir``: ``data`` (facts partitioned by ``archive``) and
-``deliveries`` (the applied delivery of each member).  Only archive
-partitions touched by a newer delivery are rewritten (dynamic partition
-overwrite); the new content is checkpointed first, because a table cannot
-be overwritten while it is being read.
+``deliveries`` (every delivery applied).  Both only grow: a redelivered member
+adds its own rows and, as the last step, its delivery.  Readers keep each
+member's latest delivery.  Rows of a merge that stopped before that step stay
+hidden, and repeating the merge adds equal rows, which readers collapse.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from sinistral.operators.facts import FACT_COLUMNS, match_registry
 from sinistral.operators.joins import Dimension
 from sinistral.operators.ledger import CLAIMS_LINE_COLUMNS, LINE_KEY, claims_only, with_archive_period, with_expense
 from sinistral.functions.period import is_archive_name
-from sinistral.session import cut_lineage
+from sinistral.session import cut_lineage, read_if_present
 
 DATA = "data"
 DELIVERIES = "deliveries"
@@ -36,27 +36,22 @@ _DATA_SCHEMA = (
 )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # the table does not exist yet
-        return None
-
-
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    found = _read_or_none(spark, path)
+    found = read_if_present(spark, path)
     return found if found is not None else spark.createDataFrame([], schema)
 
 
 def applied_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _read_or_empty(spark, os.path.join(table_dir, DELIVERIES), _DELIVERY_SCHEMA)
+    """The latest applied delivery of each member."""
+    every = _read_or_empty(spark, os.path.join(table_dir, DELIVERIES), _DELIVERY_SCHEMA)
+    return every.groupBy("archive", "member").agg(F.max("landed_at").alias("landed_at"))
 
 
 def read_merged_facts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table: rows of each member's applied delivery only."""
     data = _read_or_empty(spark, os.path.join(table_dir, DATA), _DATA_SCHEMA)
     kept = data.join(applied_deliveries(spark, table_dir), ["archive", "member", "landed_at"], "left_semi")
-    return kept.select(*TABLE_COLUMNS)
+    return kept.select(*TABLE_COLUMNS).distinct()
 
 
 def merge_deliveries(lines: DataFrame, registry: Dimension, table_dir: str) -> int:
@@ -64,13 +59,10 @@ def merge_deliveries(lines: DataFrame, registry: Dimension, table_dir: str) -> i
     spark = lines.sparkSession
     scoped = lines.filter(is_archive_name("archive"))
     incoming = scoped.groupBy("archive", "member").agg(F.max("landed_at").alias("landed_at"))
-    applied = _read_or_none(spark, os.path.join(table_dir, DELIVERIES))
-    if applied is None:
-        winners = incoming
-    else:
-        winners = incoming.alias("i").join(applied.alias("a"), ["archive", "member"], "left").filter(
-            F.col("a.landed_at").isNull() | (F.col("i.landed_at") > F.col("a.landed_at"))
-        ).select("archive", "member", F.col("i.landed_at").alias("landed_at"))
+    applied = applied_deliveries(spark, table_dir)
+    winners = incoming.alias("i").join(applied.alias("a"), ["archive", "member"], "left").filter(
+        F.col("a.landed_at").isNull() | (F.col("i.landed_at") > F.col("a.landed_at"))
+    ).select("archive", "member", F.col("i.landed_at").alias("landed_at"))
     winners = cut_lineage(winners)
     n_winners = winners.count()
     if n_winners == 0:
@@ -80,32 +72,9 @@ def merge_deliveries(lines: DataFrame, registry: Dimension, table_dir: str) -> i
     # Rows equal in the line key are copies: a hash distinct over the needed columns collapses them.
     claims = claims.select(*LINE_KEY, *CLAIMS_LINE_COLUMNS).distinct()
     parsed = with_archive_period(with_expense(claims))
-    # Materialised on its own so the union below starts from fresh plans.
-    new_rows = cut_lineage(match_registry(parsed, registry, keep=["landed_at"]).select(*TABLE_COLUMNS))
-
-    data_path = os.path.join(table_dir, DATA)
-    old = _read_or_none(spark, data_path)
-    rewritten = new_rows
-    if old is not None:
-        touched = winners.select("archive").distinct()
-        kept_old = old.select(*TABLE_COLUMNS).join(touched, "archive", "left_semi")
-        kept_old = kept_old.join(winners.select("archive", "member"), ["archive", "member"], "left_anti")
-        # Materialised before the overwrite: the table cannot be rewritten while it is read.
-        rewritten = cut_lineage(kept_old.unionByName(new_rows))
-    (
-        rewritten.write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy("archive")
-        .parquet(data_path)
-    )
-
-    deliveries = winners
-    if applied is not None:
-        # A winner replaces the member's applied delivery; other members keep theirs.
-        deliveries = applied.alias("a").join(winners.alias("w"), ["archive", "member"], "full").select(
-            "archive", "member", F.coalesce(F.col("w.landed_at"), F.col("a.landed_at")).alias("landed_at")
-        )
-    cut_lineage(deliveries).write.mode("overwrite").parquet(os.path.join(table_dir, DELIVERIES))
+    new_rows = match_registry(parsed, registry, keep=["landed_at"]).select(*TABLE_COLUMNS)
+    new_rows.write.mode("append").partitionBy("archive").parquet(os.path.join(table_dir, DATA))
+    winners.write.mode("append").parquet(os.path.join(table_dir, DELIVERIES))
     return n_winners
 
 
