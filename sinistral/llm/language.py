@@ -84,7 +84,7 @@ def fit(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, landmarks:
     It learns from a hash-chosen sample of about ``per_language`` texts of each
     language; that bound keeps the fit small whatever the corpus size.
     """
-    labels, present, _ = labelled_features(labelled, per_language, CELLS, ngram_presence)
+    labels, present, _ = labelled_features(labelled.select("id", "label"), labelled.select("id", "text"), per_language, CELLS, ngram_presence)
     if not len(labels):
         return None
     languages = sorted(set(labels))

@@ -21,9 +21,9 @@ def document_lengths(docs: DataFrame, vocabulary_path: str | None = None) -> Dat
     vocabulary = read_vocabulary(vocabulary_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode
+        encode = encoder(vocabulary).encode_all
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({"n_tokens": pa.array([len(encode(t)) // 4 for t in text_bytes(batch.column(0))], pa.int64())})
+            yield pa.RecordBatch.from_pydict({"n_tokens": pa.array([len(ids) // 4 for ids in encode(text_bytes(batch.column(0)))], pa.int64())})
 
     return docs.select("text").mapInArrow(count, "n_tokens long")
 

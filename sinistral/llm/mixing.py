@@ -47,16 +47,16 @@ def _cells(ids: bytes) -> np.ndarray:
     return np.unique(np.frombuffer(ids, "<u4") % CELLS)
 
 
-def fit_domains(labelled: DataFrame, vocabulary: bytes, per_domain: int = TEXTS_PER_DOMAIN) -> DomainModel | None:
-    """A model from rows ``(id, label, text)``, about ``per_domain`` of each label; None without any row."""
+def fit_domains(labels: DataFrame, texts: DataFrame, vocabulary: bytes, per_domain: int = TEXTS_PER_DOMAIN) -> DomainModel | None:
+    """A model from labels ``(id, label)`` and texts ``(id, text)``, about ``per_domain`` of each label; None without any row."""
 
     def present(texts: pa.Array) -> np.ndarray:
         found = np.zeros((len(texts), CELLS), bool)
-        for i, text in enumerate(text_bytes(texts)):
-            found[i, _cells(encoder(vocabulary).encode(text))] = True
+        for i, ids in enumerate(encoder(vocabulary).encode_all(text_bytes(texts))):
+            found[i, _cells(ids)] = True
         return found
 
-    labels, found, counts = labelled_features(labelled, per_domain, CELLS, present)
+    labels, found, counts = labelled_features(labels, texts, per_domain, CELLS, present)
     if not len(labels):
         return None
     domains = sorted(set(labels))
@@ -94,13 +94,14 @@ def memberships(docs: DataFrame, model: DomainModel, vocabulary: bytes) -> DataF
     """``(doc_id, tokens, shares)``: token count and posterior over ``model.domains`` of each whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode
+        encode = encoder(vocabulary).encode_all
+        telling = model.weights.any(1)
         for batch in batches:
             tokens, margins = [], []
-            for text in text_bytes(batch.column(1)):
-                ids = encode(text)
+            for ids in encode(text_bytes(batch.column(1))):
                 tokens.append(len(ids) // 4)
-                margins.append(model.weights[_cells(ids)].sum(0) + model.bias)
+                found = np.frombuffer(ids, "<u4") % CELLS
+                margins.append(model.weights[np.unique(found[telling[found]])].sum(0) + model.bias)
             shares = _softmax(np.array(margins, np.float64).reshape(len(batch), len(model.domains)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.int64()), pa.array(list(shares), pa.list_(pa.float64()))], ["doc_id", "tokens", "shares"])
 
@@ -138,17 +139,17 @@ def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
         steps.append(np.linalg.solve(overlap + 1e-3 * np.eye(k), error).tolist())
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] = WEIGHTS, vocabulary_path: str | None = None) -> DataFrame:
+def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS, vocabulary_path: str | None = None) -> DataFrame:
     """``(doc_id, tokens, domain, shares, rate)`` for every document.
 
-    ``docs`` needs ``doc_id`` (long) and ``text``; ``labelled`` has ``id``, ``label`` and
-    ``text``.  ``weights`` gives the tokens that each domain should have, as a
+    ``docs`` needs ``doc_id`` (long) and ``text``; ``labels`` has the ``id``
+    and domain (``label``) of some of them.  ``weights`` gives the tokens that each domain should have, as a
     multiple of what it has; domains not named keep theirs.  ``shares`` is a map from
     domain to posterior, ``domain`` the likeliest.  Null and empty texts have no tokens.
-    Without labelled rows every rate is 1 and ``domain`` is null.
+    Without labelled documents every rate is 1 and ``domain`` is null.
     """
     vocabulary = read_vocabulary(vocabulary_path)
-    model = fit_domains(labelled, vocabulary) or DomainModel([""], np.zeros((CELLS, 1), np.float32), np.zeros(1))
+    model = fit_domains(labels, docs.select(F.col("doc_id").alias("id"), "text"), vocabulary) or DomainModel([""], np.zeros((CELLS, 1), np.float32), np.zeros(1))
     members = cut_lineage(memberships(docs, model, vocabulary))
     rated = fit_rates(members, [weights.get(d, 1.0) for d in model.domains])
     names = F.array(*[F.lit(d) for d in model.domains])
@@ -156,11 +157,10 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
     return rated.select("doc_id", "tokens", F.nullif(best, F.lit("")).alias("domain"), F.map_from_arrays(names, "shares").alias("shares"), "rate")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(id, label, text)`` of documents with a row in ``labels`` (``doc_id``, ``quality``, ``toxic``)."""
+def domain_labels(labels: DataFrame) -> DataFrame:
+    """``(id, label)`` from rows ``(doc_id, quality, toxic)``: toxic, else sound or poor; unlabelled rows drop."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "sound").when(F.col("quality") == 0, "poor")
-    named = labels.select("doc_id", domain.alias("label")).filter("label is not null").dropDuplicates(["doc_id"])
-    return docs.select("doc_id", "text").join(named, "doc_id").select(F.col("doc_id").alias("id"), "label", "text")
+    return labels.select(F.col("doc_id").alias("id"), domain.alias("label")).filter("label is not null").dropDuplicates(["id"])
 
 
 def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS) -> DataFrame:
@@ -168,7 +168,7 @@ def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS)
 
     The draw is a hash of ``doc_id``, so it is repeatable.  All columns are kept.
     """
-    rates = mixing_rates(docs, labelled_documents(docs, labels), weights)
+    rates = mixing_rates(docs, domain_labels(labels), weights)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     left_out = rates.filter(draw >= F.col("rate") + TOLERANCE * 10).select("doc_id")
     return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
@@ -178,4 +178,4 @@ def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates of all ``documents`` for the default weights, with domains learned from ``labels``."""
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
-    return mixing_rates(docs, labelled_documents(docs, labels))
+    return mixing_rates(docs, domain_labels(labels))

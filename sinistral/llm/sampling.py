@@ -10,20 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_features(labelled: DataFrame, per_label: int, cells: int, present: Callable[[pa.Array], np.ndarray]) -> tuple[np.ndarray, np.ndarray, dict[str, int]]:
+def labelled_features(labels: DataFrame, texts: DataFrame, per_label: int, cells: int, present: Callable[[pa.Array], np.ndarray]) -> tuple[np.ndarray, np.ndarray, dict[str, int]]:
     """Labels and feature presence of about ``per_label`` rows of each label, and all rows per label.
 
-    ``labelled`` has ``id``, ``label`` (string, not null) and ``text``.  Rows are
-    chosen by a hash of their id against each label's share, so the choice is
-    repeatable and no label's rows meet in one task.  ``present`` turns a column of
+    ``labels`` has ``id`` and ``label`` (string, not null), ``texts`` has ``id`` and
+    ``text``.  Rows are chosen by a hash of their id against each label's share, so
+    the choice is repeatable and no label's rows meet in one task.  The chosen ids,
+    about ``per_label`` for each label, are few enough to broadcast.  ``present`` turns a column of
     texts into a boolean matrix of ``cells`` columns; only its bits reach the driver.
     """
-    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    counts = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     if not counts:
         return np.zeros(0, object), np.zeros((0, cells), bool), counts
     chance = F.create_map(*[F.lit(x) for label, n in sorted(counts.items()) for x in (label, min(1.0, per_label / n))])
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = labelled.filter(draw < chance[F.col("label")]).select("label", "text")
+    chosen = labels.filter(draw < chance[F.col("label")]).select("id", "label")
+    chosen = texts.join(F.broadcast(chosen), "id").select("label", "text")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

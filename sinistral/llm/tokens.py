@@ -8,15 +8,16 @@ the ``tokenizers`` library once per worker and then looked up.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 
 VOCABULARY = "word_bpe_49k.json"
 # Bytes of chunks and ids that a worker keeps before it starts afresh.
 CACHE_BYTES = 24 << 20
-# Chunks looked up at a time, so a very long text needs no larger cache.
-RUN = 1 << 16
+# Bytes of text whose new chunks are encoded in one call.
+RUN_BYTES = 4 << 20
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -37,26 +38,36 @@ class WordEncoder:
         self._known: dict[bytes, bytes] = {}
         self._held = 0
 
-    def _learn(self, chunks: list[bytes]) -> None:
-        if self._held > CACHE_BYTES:
+    def _learn(self, chunks: set[bytes]) -> None:
+        new = list(chunks - self._known.keys())
+        if new and self._held > CACHE_BYTES:
             self._known.clear()
             self._held = 0
-        new = [c for c in set(chunks) if c not in self._known]
+            new = list(chunks)
         for chunk, found in zip(new, self._tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for c in new], add_special_tokens=False)):
-            self._known[chunk] = ids = b"".join(i.to_bytes(4, "little") for i in found.ids)
+            self._known[chunk] = ids = array("I", found.ids).tobytes()
             self._held += len(chunk) + len(ids)
 
-    def encode(self, text: bytes) -> bytes:
-        chunks = text.split()
-        runs = []
-        for i in range(0, len(chunks), RUN):
-            run = chunks[i : i + RUN]
-            try:
-                runs.append(b"".join(map(self._known.__getitem__, run)))
-            except KeyError:
-                self._learn(run)
-                runs.append(b"".join(map(self._known.__getitem__, run)))
-        return runs[0] if len(runs) == 1 else b"".join(runs)
+    def _run(self, texts: list[bytes]) -> Iterator[bytes]:
+        split = [text.split() for text in texts]
+        self._learn(set().union(*split))
+        for chunks in split:
+            yield b"".join(map(self._known.__getitem__, chunks))
+
+    def encode_all(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """The ids of each text, in order.
+
+        The vocabulary ignores case, so chunks are kept in lower case, unless a
+        text may name a special token.
+        """
+        run, size = [], 0
+        for text in texts:
+            run.append(text if b"<|" in text else text.lower())
+            size += len(text)
+            if size >= RUN_BYTES:
+                yield from self._run(run)
+                run, size = [], 0
+        yield from self._run(run)
 
 
 def encoder(vocabulary: bytes) -> WordEncoder:
