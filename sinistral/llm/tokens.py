@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 
@@ -35,18 +36,41 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
+        self._model = self._tokenizer.model
+        self._marks = {m: self._whole([m])[0] for m in (b".", b",")}
         self._known: dict[bytes, bytes] = {}
         self._held = 0
 
+    def _whole(self, chunks: list[bytes]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for c in chunks], add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def _keep(self, chunk: bytes, ids: bytes) -> bytes:
+        self._known[chunk] = ids
+        self._held += len(chunk) + len(ids)
+        return ids
+
     def _learn(self, chunks: set[bytes]) -> None:
-        new = list(chunks - self._known.keys())
-        if new and self._held > CACHE_BYTES:
-            self._known.clear()
-            self._held = 0
-            new = list(chunks)
-        for chunk, found in zip(new, self._tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for c in new], add_special_tokens=False)):
-            self._known[chunk] = ids = array("I", found.ids).tobytes()
-            self._held += len(chunk) + len(ids)
+        """Encode chunks not known yet.
+
+        A run of small ASCII letters is one word to the vocabulary, so it goes straight
+        to the merge model; a full stop or comma after it is a word of its own.
+        """
+        if self._held > CACHE_BYTES:  # common words came first, so the first half stays
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._held = sum(map(len, self._known)) + sum(map(len, self._known.values()))
+        known, tokenize, others = self._known, self._model.tokenize, []
+        for chunk in chunks - known.keys():
+            mark = self._marks.get(chunk[-1:])
+            word = chunk if mark is None else chunk[:-1]
+            if not (word.isalpha() and word.islower()):
+                others.append(chunk)
+                continue
+            ids = known.get(word) or self._keep(word, array("I", [t.id for t in tokenize(word.decode())]).tobytes())
+            if mark is not None:
+                self._keep(chunk, ids + mark)
+        for chunk, ids in zip(others, self._whole(others)):
+            self._keep(chunk, ids)
 
     def _run(self, texts: list[bytes]) -> Iterator[bytes]:
         split = [text.split() for text in texts]
