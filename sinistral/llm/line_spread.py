@@ -12,31 +12,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sinistral.llm.lines import line_key, lines_of, once
+from sinistral.llm.lines import line_key, line_mark, lines_of, once, with_copy_marks
 from sinistral.session import cut_lineage
 
 # A line is boilerplate if at least so many sites carry it.
 MIN_SITES = 10
 # Different texts a line needs for each of its documents, else it belongs to near copies of a few texts.
-COPIES_SHARE = 0.2
+COPIES_SHARE = 0.5
 # Sketches of 2^10 registers err by about 3 %; estimates within this factor of a threshold are counted exactly.
 SKETCH_BITS = 10
 NEAR = 1.25
 
 
-def _copy_mark(text: Column) -> Column:
-    """The same value for most near copies of a text: the least hash of its sentences' and lines' parts."""
-    parts = F.split(text, r"[.,\n]+")
-    return F.array_min(F.transform(parts, lambda part: F.xxhash64(part)))
-
-
 def document_lines(docs: DataFrame, site: str = "source") -> DataFrame:
-    """``(doc_id, site, copy_mark, keys)``: the distinct line hashes of every document with a line."""
-    keys = F.array_distinct(F.transform(lines_of(F.col("text")), line_key))
+    """``(doc_id, site, lines)``: hash and copy mark of the distinct lines of every document with a line."""
+    each = F.transform(F.array_distinct(lines_of(F.col("text"))), lambda x: F.struct(line_key(x).alias("line"), line_mark(x).alias("mark")))
     return (
         docs.filter(F.col("text").isNotNull())
-        .select("doc_id", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), _copy_mark(F.col("text")).alias("copy_mark"), keys.alias("keys"))
-        .filter(F.size("keys") > 0)
+        .select("doc_id", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), once(each, lambda x: with_copy_marks(x, ["line"])).alias("lines"))
+        .filter(F.size("lines") > 0)
     )
 
 
@@ -72,8 +66,8 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     site is a site of its own.
     """
     held = cut_lineage(document_lines(docs, site))
-    lines = held.select("doc_id", "site", "copy_mark", F.explode("keys").alias("line"))
-    found = lines.join(boilerplate_lines(lines, min_sites), "line").groupBy("doc_id").agg(F.collect_list("line").alias("_found"))
+    lines = held.select("doc_id", "site", F.explode("lines").alias("l")).select("doc_id", "site", "l.*")
+    found = lines.join(boilerplate_lines(lines, min_sites), "line").groupBy("doc_id").agg(F.collect_set("line").alias("_found"))
 
     def rest(all_lines: Column) -> Column:
         kept = F.filter(all_lines, lambda x: ~F.array_contains(F.col("_found"), line_key(x)))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sinistral.llm.lines import line_key, lines_of, once, spread_lines, window_hashes, words_of
+from sinistral.llm.lines import line_key, line_mark, lines_of, once, spread_lines, window_hashes, with_copy_marks, words_of
 from sinistral.session import cut_lineage
 
 MIN_WORDS = 50
@@ -19,7 +19,7 @@ MAX_REPEATED_PERCENT = 50
 # A line is boilerplate of a host if more different texts than this carry it there.
 LINE_TEXTS = 10
 # Marks a line needs for each of its documents, else it belongs to near copies of a few texts.
-COPIES_SHARE = 0.2
+COPIES_SHARE = 0.5
 # A document is depleted if boilerplate lines leave it less than this share of its words.
 MIN_OWN_PERCENT = 20
 
@@ -45,7 +45,7 @@ def _repeated_words(hashes: Column) -> Column:
 
 
 def text_counts(docs: DataFrame, host: str = "source") -> DataFrame:
-    """One compact row per document: its counts, its copy mark, and hash and words of each line."""
+    """One compact row per document: its counts, and hash, words and copy mark of each line."""
     text = F.coalesce(F.col("text"), F.lit(""))
 
     def counts(words: Column) -> Column:
@@ -55,14 +55,16 @@ def text_counts(docs: DataFrame, host: str = "source") -> DataFrame:
                 F.size(words).cast("long").alias("n_words"),
                 F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
                 _repeated_words(hashes).cast("long").alias("n_repeat_words"),
-                F.coalesce(F.array_min(hashes), F.xxhash64(words)).alias("copy_mark"),
             ),
         )
 
     def lines(found: Column) -> Column:
         return F.struct(
             (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
-            F.transform(found, lambda x: F.struct(line_key(x).alias("line"), F.size(words_of(x)).alias("words"))).alias("each"),
+            once(
+                F.transform(found, lambda x: F.struct(line_key(x).alias("line"), F.size(words_of(x)).alias("words"), line_mark(x).alias("mark"))),
+                lambda each: with_copy_marks(each, ["line", "words"]),
+            ).alias("each"),
         )
 
     read = docs.select(
@@ -93,8 +95,8 @@ def judge(docs: DataFrame, host: str = "source", line_texts: int = LINE_TEXTS) -
     """
     counted = cut_lineage(text_counts(docs, host))
     lines = (
-        counted.select("doc_id", "host", "copy_mark", F.explode("lines").alias("l"))
-        .groupBy("doc_id", "host", "copy_mark", F.col("l.line").alias("line")).agg(F.sum("l.words").alias("words"))
+        counted.select("doc_id", "host", F.explode("lines").alias("l"))
+        .groupBy("doc_id", "host", F.col("l.line").alias("line")).agg(F.min("l.copy_mark").alias("copy_mark"), F.sum("l.words").alias("words"))
     )
     common = spread_lines(lines, ["host", "line"], line_texts, COPIES_SHARE)
     removed = lines.join(common, ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("n_host_words"))
