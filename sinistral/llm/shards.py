@@ -23,29 +23,33 @@ def _uniform(*columns: str | int) -> F.Column:
 def propagate(members: DataFrame, loads: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
     """Move linked rows towards the shard that most of their neighbours are in.
 
-    ``members`` has ``doc_id``, ``group`` (rows of a group are neighbours of each
+    ``members`` has ``row`` (unique), ``group`` (rows of a group are neighbours of each
     other) and ``shard``; ``loads`` has the rows of each shard that never move.
     In a round every row outside its group's commonest shard asks to move there,
-    and a shard takes as many as its quota has room for, by hash.
+    and a shard takes as many as its quota has room for, by hash.  Shards with
+    room come before full ones, so no group waits for a full shard; a hash
+    breaks ties.
     """
     still = {r["shard"]: r["n"] for r in loads.collect()}
     for turn in range(rounds):
+        held = [still.get(s, 0) for s in range(shards)]
+        for r in members.groupBy("shard").agg(F.count("*").alias("n")).collect():
+            held[r["shard"]] += r["n"]
+        most = (1 + ROOM) * sum(held) / shards
+        has_room = F.get(F.array(*[F.lit(n < most) for n in held]), F.col("shard"))
         per_shard = members.groupBy("group", "shard").agg(F.count("*").alias("n"))
-        goal = per_shard.groupBy("group").agg(F.max(F.struct("n", (-F.col("shard")).alias("m"))).alias("top")).select("group", (-F.col("top.m")).alias("goal"))
+        rank = F.struct(has_room.alias("room"), "n", _uniform("group", "shard", turn).alias("tie"), "shard")
+        goal = per_shard.groupBy("group").agg(F.max(rank).alias("top")).select("group", F.col("top.shard").alias("goal"))
         asked = members.join(goal, "group")
-        flows = asked.groupBy("shard", "goal").agg(F.count("*").alias("n")).collect()  # shards squared rows at most
-        held, wish, leave = dict(still), dict.fromkeys(range(shards), 0), dict.fromkeys(range(shards), 0)
-        for r in flows:
-            held[r["shard"]] = held.get(r["shard"], 0) + r["n"]
-            if r["shard"] != r["goal"]:
-                wish[r["goal"]] += r["n"]
-                leave[r["shard"]] += r["n"]
-        if not any(wish.values()):
+        wish, leave = [0] * shards, [0] * shards
+        for r in asked.filter("shard != goal").groupBy("shard", "goal").agg(F.count("*").alias("n")).collect():  # shards squared rows at most
+            wish[r["goal"]] += r["n"]
+            leave[r["shard"]] += r["n"]
+        if not any(wish):
             break
-        most = (1 + ROOM) * sum(held.values()) / shards
-        share = [min(1.0, max(0.0, most - held.get(s, 0) + leave[s] / 2) / max(1, wish[s])) for s in range(shards)]
-        moves = (F.col("shard") != F.col("goal")) & (_uniform("doc_id", turn) < F.get(F.array(*map(F.lit, share)), F.col("goal")))
-        members = cut_lineage(asked.select("doc_id", "group", F.when(moves, F.col("goal")).otherwise(F.col("shard")).alias("shard")))
+        share = [min(1.0, max(0.0, most - held[s] + leave[s] / 2) / max(1, wish[s])) for s in range(shards)]
+        moves = (F.col("shard") != F.col("goal")) & (_uniform("row", turn) < F.get(F.array(*map(F.lit, share)), F.col("goal")))
+        members = cut_lineage(asked.select("row", "group", F.when(moves, F.col("goal")).otherwise(F.col("shard")).alias("shard")))
     return members
 
 
@@ -72,29 +76,35 @@ def even_slots(rows: DataFrame, order: list[str], shards: int) -> DataFrame:
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``(doc_id, size, text_crc32, law, shard, slot, grown_shard)`` for every document.
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.  Documents with equal texts are
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Null and repeated ids are allowed.  Documents with equal texts are
     linked.  They start scattered, move together by :func:`propagate`, and a
     final cut in order of shard and text makes row counts differ by one at
     most (law ``rows``).  ``size`` is the text's UTF-8 bytes plus 16, ``slot`` numbers a
     shard's rows from 0, ``grown_shard`` is null.  Null texts are linked with empty
-    ones, and have their checksum.  A group larger than a shard fills several.
+    ones, and have their checksum.  A group larger than a shard does not
+    move: its rows come first in that order and fill neighbouring shards.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = cut_lineage(
         docs.select(
+            F.monotonically_increasing_id().alias("row"),
             F.col("doc_id").cast("long"),
             (F.octet_length(text) + 16).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
             F.xxhash64(text).alias("group"),
-            F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"),
+            F.pmod(F.xxhash64("doc_id", text), F.lit(shards)).cast("int").alias("shard"),
         )
     )
-    several = rows.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1").select("group")
-    linked = cut_lineage(rows.select("doc_id", "group", "shard").join(several, "group"))
-    alone = rows.groupBy("shard").agg(F.count("*").alias("n")).join(linked.groupBy("shard").agg(F.count("*").alias("m")), "shard", "left")
+    groups = rows.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1")
+    # Fewer than ``shards`` groups can be larger than a shard.
+    large = [r["group"] for r in groups.filter(F.col("n") > rows.count() / shards).collect()]
+    rows = rows.withColumn("shard", F.when(F.col("group").isin(large), F.lit(-1)).otherwise(F.col("shard")))
+    small = rows.filter("shard >= 0")
+    linked = cut_lineage(small.select("row", "group", "shard").join(groups.select("group"), "group"))
+    alone = small.groupBy("shard").agg(F.count("*").alias("n")).join(linked.groupBy("shard").agg(F.count("*").alias("m")), "shard", "left")
     moved = propagate(linked, alone.select("shard", (F.col("n") - F.coalesce("m", F.lit(0))).alias("n")), shards)
-    final = rows.join(moved.select("doc_id", F.col("shard").alias("to")), "doc_id", "left").withColumn("label", F.coalesce("to", "shard")).drop("to", "shard")
-    return even_slots(final, ["label", "group", "doc_id"], shards).select(
+    final = rows.join(moved.select("row", F.col("shard").alias("to")), "row", "left").withColumn("label", F.coalesce("to", "shard")).drop("to", "shard")
+    return even_slots(final, ["label", "group", "row"], shards).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
