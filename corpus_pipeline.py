@@ -16,13 +16,14 @@ from sinistral.llm.mixing import mix
 from sinistral.llm.near_copies import near_copies
 from sinistral.llm.packing import pack_documents
 from sinistral.llm.quality_rules import judge
-from sinistral.session import work_dir
+from sinistral.llm.rows import row_key
+from sinistral.session import cut_lineage, work_dir
 
 
 def reject_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rejected = judge(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rejected = judge(docs.withColumn("doc_id", row_key())).filter(~F.col("kept")).select(F.col("doc_id").alias("_row"))
+    return docs.join(rejected, row_key() == F.col("_row"), "left_anti")
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,9 +34,14 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    copies = near_copies(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, and one of rows that are repeated whole."""
+    found = near_copies(docs.withColumn("doc_id", row_key())).groupBy(F.col("doc_id").alias("_row")).agg(
+        F.min("component_id").alias("first"), F.count("*").alias("times")
+    )
+    found = cut_lineage(found.filter("_row != first or times > 1"))
+    single = docs.join(found, row_key() == F.col("_row"), "left_anti")
+    repeated = docs.withColumn("_row", row_key()).join(found.filter("_row = first"), "_row", "left_semi")
+    return single.union(repeated.dropDuplicates(["_row"]).select(docs.columns))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

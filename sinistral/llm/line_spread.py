@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sinistral.llm.lines import line_key, line_mark, lines_of, once, with_copy_marks
+from sinistral.llm.rows import row_key
 from sinistral.session import cut_lineage
 
 # A line is boilerplate if at least so many sites carry it.
@@ -25,11 +26,11 @@ NEAR = 1.25
 
 
 def document_lines(docs: DataFrame, site: str = "source") -> DataFrame:
-    """``(doc_id, site, lines)``: hash and copy mark of the distinct lines of every document with a line."""
+    """``(row, site, lines)``: hash and copy mark of the distinct lines of every document with a line."""
     each = F.transform(F.array_distinct(lines_of(F.col("text"))), lambda x: F.struct(line_key(x).alias("line"), line_mark(x).alias("mark")))
     return (
         docs.filter(F.col("text").isNotNull())
-        .select("doc_id", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), once(each, lambda x: with_copy_marks(x, ["line"])).alias("lines"))
+        .select(row_key().alias("row"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), once(each, lambda x: with_copy_marks(x, ["line"])).alias("lines"))
         .filter(F.size("lines") > 0)
     )
 
@@ -58,22 +59,22 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``lines_removed`` (long).
 
-    ``docs`` needs ``doc_id`` (unique), ``text`` and the ``site`` column; all
+    ``docs`` needs ``doc_id``, ``text`` and the ``site`` column; all
     columns are kept.  Lines are compared without case and outer white space.  A
     line found mostly in near copies of a few texts is content, not
     boilerplate, and stays.  Documents without boilerplate keep their text byte for
     byte; one of boilerplate only ends up empty.  Null texts stay null.  A null
-    site is a site of its own.
+    site is a site of its own.  Null and repeated ids are allowed.
     """
     held = cut_lineage(document_lines(docs, site))
-    lines = held.select("doc_id", "site", F.explode("lines").alias("l")).select("doc_id", "site", "l.*")
-    found = lines.join(boilerplate_lines(lines, min_sites), "line").groupBy("doc_id").agg(F.collect_set("line").alias("_found"))
+    lines = held.select("row", "site", F.explode("lines").alias("l")).select("row", "site", "l.*")
+    found = lines.join(boilerplate_lines(lines, min_sites), "line").groupBy(F.col("row").alias("_row")).agg(F.collect_set("line").alias("_found"))
 
     def rest(all_lines: Column) -> Column:
         kept = F.filter(all_lines, lambda x: ~F.array_contains(F.col("_found"), line_key(x)))
         return F.struct(F.array_join(kept, "\n").alias("text"), (F.size(all_lines) - F.size(kept)).cast("long").alias("n"))
 
-    marked = docs.join(found.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
+    marked = docs.join(found, row_key() == F.col("_row"), "left")
     cut = marked.withColumn("_cut", F.when(F.col("_found").isNotNull(), once(F.split("text", "\n"), rest)))
     columns = [F.coalesce("_cut.text", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_removed"]
     return cut.select(*columns, F.coalesce("_cut.n", F.lit(0)).alias("lines_removed"))

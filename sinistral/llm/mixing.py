@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sinistral.llm.rows import row_key
 from sinistral.llm.sampling import labelled_features
 from sinistral.llm.tokens import encoder, read_vocabulary, text_bytes
 from sinistral.session import cut_lineage
@@ -91,21 +92,21 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def memberships(docs: DataFrame, model: DomainModel, vocabulary: bytes) -> DataFrame:
-    """``(doc_id, tokens, shares)``: token count and posterior over ``model.domains`` of each whole text."""
+    """``(doc_id, row_key, tokens, shares)``: token count and posterior over ``model.domains`` of each whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode_all
         telling = model.weights.any(1)
         for batch in batches:
             tokens, margins = [], []
-            for ids in encode(text_bytes(batch.column(1))):
+            for ids in encode(text_bytes(batch.column(2))):
                 tokens.append(len(ids) // 4)
                 found = np.frombuffer(ids, "<u4") % CELLS
                 margins.append(model.weights[np.unique(found[telling[found]])].sum(0) + model.bias)
             shares = _softmax(np.array(margins, np.float64).reshape(len(batch), len(model.domains)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.int64()), pa.array(list(shares), pa.list_(pa.float64()))], ["doc_id", "tokens", "shares"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(tokens, pa.int64()), pa.array(list(shares), pa.list_(pa.float64()))], ["doc_id", "row_key", "tokens", "shares"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, tokens long, shares array<double>")
+    return docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text").mapInArrow(run, "doc_id long, row_key long, tokens long, shares array<double>")
 
 
 def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
@@ -140,7 +141,7 @@ def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS, vocabulary_path: str | None = None) -> DataFrame:
-    """``(doc_id, tokens, domain, shares, rate)`` for every document.
+    """``(doc_id, tokens, domain, shares, rate, row_key)`` for every document.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; ``labels`` has the ``id``
     and domain (``label``) of some of them.  ``weights`` gives the tokens that each domain should have, as a
@@ -154,7 +155,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] =
     rated = fit_rates(members, [weights.get(d, 1.0) for d in model.domains])
     names = F.array(*[F.lit(d) for d in model.domains])
     best = F.get(names, F.array_position("shares", F.array_max("shares")).cast("int") - 1)
-    return rated.select("doc_id", "tokens", F.nullif(best, F.lit("")).alias("domain"), F.map_from_arrays(names, "shares").alias("shares"), "rate")
+    return rated.select("doc_id", "tokens", F.nullif(best, F.lit("")).alias("domain"), F.map_from_arrays(names, "shares").alias("shares"), "rate", "row_key")
 
 
 def domain_labels(labels: DataFrame) -> DataFrame:
@@ -166,12 +167,13 @@ def domain_labels(labels: DataFrame) -> DataFrame:
 def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS) -> DataFrame:
     """``docs`` drawn by rate, each row at most once: rates of 1 or more always stay.
 
-    The draw is a hash of ``doc_id``, so it is repeatable.  All columns are kept.
+    The draw is a hash of id and text, so it is repeatable, and rows with a null or
+    repeated id are drawn by their own rate.  All columns are kept.
     """
     rates = mixing_rates(docs, domain_labels(labels), weights)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
-    left_out = rates.filter(draw >= F.col("rate") + TOLERANCE * 10).select("doc_id")
-    return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
+    draw = F.pmod(F.xxhash64("row_key", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
+    left_out = rates.filter(draw >= F.col("rate") + TOLERANCE * 10).select(F.col("row_key").alias("_row"))
+    return docs.join(left_out, row_key() == F.col("_row"), "left_anti")
 
 
 def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:

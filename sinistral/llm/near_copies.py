@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sinistral.operators.components import connected_components
+from sinistral.llm.rows import name_groups
 from sinistral.llm.wordhash import shingle_sets
 from sinistral.session import cut_lineage
 
@@ -54,7 +55,8 @@ def _cut(width: int, fragments: int):
             owner = np.repeat(np.arange(len(sets)), sizes)
             keys = np.zeros(len(sets), np.uint64)
             np.add.at(keys, owner, grams)
-            info = np.stack([batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64), sizes, keys.view(np.int64)])
+            ids = batch.column(0)
+            info = np.stack([ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False), sizes, keys.view(np.int64)])
             place = ((grams >> np.uint64(40)) * np.uint64(fragments) >> np.uint64(24)).astype(np.int32)
             order = np.argsort(place, kind="stable")
             grams, owner, place = grams[order], owner[order], place[order]
@@ -101,7 +103,7 @@ def _gather(percent: int):
     def run(table: pa.Table) -> pa.Table:
         data = table.to_pydict()
         info = next(x for x in data["info"] if x is not None)
-        ids, sizes, keys = np.frombuffer(info, np.int64).reshape(3, -1)
+        ids, unnamed, sizes, keys = np.frombuffer(info, np.int64).reshape(4, -1)
         counts = [np.frombuffer(s, np.uint32) for s in data["sizes"]]
         total = np.sum(counts, axis=0, dtype=np.int64)
         alive = (sizes > 0) & (100 * total >= percent * sizes)
@@ -115,7 +117,7 @@ def _gather(percent: int):
         order = np.lexsort((gram, owner))
         ends = np.concatenate([[0], np.cumsum(np.where(alive, total, 0))]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(gram[order]), mask=pa.array(~alive))
-        return pa.Table.from_arrays([pa.array(ids), pa.array(sizes), pa.array(keys), lists], schema=schema)
+        return pa.Table.from_arrays([pa.array(ids, mask=unnamed == 1), pa.array(sizes), pa.array(keys), lists], schema=schema)
 
     return run
 
@@ -126,7 +128,7 @@ def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.sequence(F.lit(0), F.lit(PAIR_FRAGMENTS - 1)),
         lambda f: F.filter("grams", lambda g: F.pmod(g, F.lit(PAIR_FRAGMENTS)) == f),
     )
-    pieces = sets.select("doc_id", "n_shingles", F.posexplode(cut).alias("fragment", "piece"))
+    pieces = sets.select("row", "n_shingles", F.posexplode(cut).alias("fragment", "piece"))
     left = pieces.toDF("a", "n_a", "fragment", "piece_a")
     right = pieces.toDF("b", "n_b", "fragment", "piece_b")
     partial = (
@@ -144,9 +146,9 @@ def _leader_links(sets: DataFrame, percent: int) -> DataFrame:
     """
     pairs = None
     for key in (F.array_min("grams"), F.array_max("grams")):
-        keyed = sets.select("doc_id", "own", key.alias("key"))
-        leaders = keyed.groupBy("key").agg(F.min(F.struct("own", "doc_id")).alias("first")).select("key", F.col("first.doc_id").alias("a"))
-        found = keyed.join(leaders, "key").filter("doc_id != a").select("a", F.col("doc_id").alias("b"))
+        keyed = sets.select("row", "own", key.alias("key"))
+        leaders = keyed.groupBy("key").agg(F.min(F.struct("own", "row")).alias("first")).select("key", F.col("first.row").alias("a"))
+        found = keyed.join(leaders, "key").filter("row != a").select("a", F.col("row").alias("b"))
         pairs = found if pairs is None else pairs.union(found)
     return _overlaps(pairs.distinct(), sets, percent)
 
@@ -160,31 +162,32 @@ def _pairs_apart(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     left from there on bound its overlap.  A list of holders within one group
     gives no pair.  In others, members of its commonest group only meet the rest.
     """
-    labelled = sets.join(groups.toDF("doc_id", "label"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    holders = labelled.select("doc_id", "n_shingles", "own", "label", F.posexplode("prefix").alias("at", "gram"))
+    labelled = sets.join(groups.toDF("row", "label"), "row", "left").withColumn("label", F.coalesce("label", "row"))
+    holders = labelled.select("row", "n_shingles", "own", "label", F.posexplode("prefix").alias("at", "gram"))
     holders = holders.withColumn("left", F.col("n_shingles") - F.col("own") - F.col("at")).drop("own", "at")
     mixed = (
         holders.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.mode("label").alias("common"))
         .filter("low != high").select("gram", "common")
     )
     holders = holders.join(mixed, "gram")
-    one = holders.filter("label != common").select("gram", F.col("doc_id").alias("x"), F.col("label").alias("x_label"), F.col("n_shingles").alias("x_n"), F.col("left").alias("x_left"))
+    one = holders.filter("label != common").select("gram", F.col("row").alias("x"), F.col("label").alias("x_label"), F.col("n_shingles").alias("x_n"), F.col("left").alias("x_left"))
     most = F.least("x_left", "left")
     fits = 100 * most >= percent * (F.col("x_n") + F.col("n_shingles") - most)
     met = one.join(holders, "gram").filter((F.col("x_label") != F.col("label")) & fits)
-    return met.select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
+    return met.select(F.least("x", "row").alias("a"), F.greatest("x", "row").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every document.
 
-    ``docs`` needs ``doc_id`` (long, unique) and ``text``; other columns are
+    ``docs`` needs ``doc_id`` (long) and ``text``; other columns are
     ignored.  A document's set holds the distinct runs of ``width`` words
     (lower-cased A-Z); with fewer words, the whole sequence.  Two documents are
     linked when their Jaccard similarity is at least ``percent`` / 100.
     ``component_id`` is the smallest id reachable by links.  Null texts and
-    texts without words have an empty set and no link.  Rows repeated with the
-    same id and text give one row each.
+    texts without words have an empty set and no link.  Every row gives one row,
+    also with a repeated id.  Rows without an id are linked too, but never name a
+    group; a group of such rows only has a null ``component_id``.
     """
     spark = docs.sparkSession
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -194,27 +197,26 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     marked = packed.groupBy("fragment").applyInArrow(_mark_shared, packed.schema)
     rows = cut_lineage(
         marked.groupBy("batch").applyInArrow(_gather(percent), "doc_id long, n_shingles long, set_key long, grams array<long>")
+        .withColumn("row", F.monotonically_increasing_id())
     )
 
     alike = rows.filter("grams is not null")
-    classes = alike.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"))
-    firsts = alike.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    classes = alike.groupBy("set_key", "n_shingles").agg(F.min("row").alias("row"), F.min("doc_id").alias("least_id"))
+    firsts = alike.join(classes, "row", "left_semi")
 
-    grams = firsts.select("doc_id", F.explode("grams").alias("gram"))
+    grams = firsts.select("row", F.explode("grams").alias("gram"))
     common = grams.groupBy("gram").agg(F.count("*").alias("holders")).filter("holders > 1")
-    ranked = grams.join(common, "gram").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("ranked"))
+    ranked = grams.join(common, "gram").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("ranked"))
     spare = F.expr(f"size(ranked) - cast(ceil(n_shingles * {percent} / 100) as int) + 1")
     sets = cut_lineage(
-        firsts.select("doc_id", "n_shingles").join(ranked, "doc_id").filter(spare > 0)
-        .select("doc_id", "n_shingles", (F.col("n_shingles") - F.size("ranked")).alias("own"), F.col("ranked.gram").alias("grams"), F.slice("ranked.gram", F.lit(1), spare).alias("prefix"))
+        firsts.select("row", "n_shingles").join(ranked, "row").filter(spare > 0)
+        .select("row", "n_shingles", (F.col("n_shingles") - F.size("ranked")).alias("own"), F.col("ranked.gram").alias("grams"), F.slice("ranked.gram", F.lit(1), spare).alias("prefix"))
     )
 
     near = cut_lineage(_leader_links(sets, percent))
     groups = connected_components(near)
     links = near.union(_overlaps(_pairs_apart(sets, groups, percent), sets, percent))
-    merged = connected_components(links).toDF("first_id", "merged_id")
-
-    named = classes.join(merged, "first_id", "left").select("set_key", "n_shingles", F.coalesce("merged_id", "first_id").alias("component_id"))
+    named = name_groups(classes, links).select("set_key", "n_shingles", "component_id")
     return (
         rows.select("doc_id", "n_shingles", "set_key").join(named, ["set_key", "n_shingles"], "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

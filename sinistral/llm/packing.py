@@ -99,7 +99,7 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` (long) and ``offset`` (long) to every piece (``length`` from 1 to ``capacity``).
 
-    Pieces are dealt by hash into groups of about :data:`GROUP_PIECES`, packed
+    Pieces are dealt by a hash of their number in the table, whatever their ids, into groups of about :data:`GROUP_PIECES`, packed
     one group at a time.  Offsets of a sequence run from 0 without gaps.  An
     empty table gives no rows.
     """
@@ -112,7 +112,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         sequences = (table.column("_group")[0].as_py() << 32) + bins
         return table.select(names).append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
     return dealt.groupBy("_group").applyInArrow(pack_group, schema)
 

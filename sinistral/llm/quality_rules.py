@@ -80,7 +80,7 @@ def text_counts(docs: DataFrame, host: str = "source") -> DataFrame:
 def judge(docs: DataFrame, host: str = "source", line_texts: int = LINE_TEXTS) -> DataFrame:
     """Counts and verdict of every document.
 
-    ``docs`` needs ``doc_id`` (unique), ``text`` and the ``host`` column.
+    ``docs`` needs ``doc_id``, ``text`` and the ``host`` column.
     Returns ``doc_id``, ``n_words``, ``word_chars`` (code points in words),
     ``n_symbols``, ``n_dup_lines`` (equal to an earlier line), ``n_repeat_words``
     (in repeated three-word windows), ``n_host_words`` (in boilerplate lines of the
@@ -91,19 +91,19 @@ def judge(docs: DataFrame, host: str = "source", line_texts: int = LINE_TEXTS) -
     document is kept if it passed the base rules and keeps at least a fifth of
     its words.  Copies of a text count once, so a text is not rejected for
     having copies.  Null and empty texts have zero counts and fail.  A null
-    host is a host of its own.
+    host is a host of its own.  Every row gives one row, also with a null or repeated id.
     """
-    counted = cut_lineage(text_counts(docs, host))
+    counted = cut_lineage(text_counts(docs, host).withColumn("row", F.monotonically_increasing_id()))
     lines = (
-        counted.select("doc_id", "host", F.explode("lines").alias("l"))
-        .groupBy("doc_id", "host", F.col("l.line").alias("line")).agg(F.min("l.copy_mark").alias("copy_mark"), F.sum("l.words").alias("words"))
+        counted.select("row", "host", F.explode("lines").alias("l"))
+        .groupBy("row", "host", F.col("l.line").alias("line")).agg(F.min("l.copy_mark").alias("copy_mark"), F.sum("l.words").alias("words"))
     )
     common = spread_lines(lines, ["host", "line"], line_texts, COPIES_SHARE)
-    removed = lines.join(common, ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("n_host_words"))
+    removed = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_host_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     own = F.col("n_words") - F.col("n_host_words")
     return (
-        counted.drop("lines").join(removed, "doc_id", "left")
+        counted.drop("lines").join(removed, "row", "left")
         .withColumn("n_host_words", F.coalesce("n_host_words", F.lit(0)))
         .withColumn("base_failed", failed)
         .select(

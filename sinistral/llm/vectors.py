@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sinistral.operators.components import connected_components
+from sinistral.llm.rows import name_groups
 from sinistral.session import cut_lineage
 
 SIMILARITY = 0.95
@@ -83,12 +83,13 @@ def compare(left: np.ndarray, right: np.ndarray, same: bool, similarity: float,
 def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every vector.
 
-    ``vectors`` needs ``vec_id`` (long, unique) and ``embedding`` (array of float or
+    ``vectors`` needs ``vec_id`` (long) and ``embedding`` (array of float or
     double); other columns are ignored.  Two vectors of the same length are linked when their
     cosine in double precision is at least ``similarity``.  ``n_links`` counts
     a vector's links, ``component_id`` is the smallest id reachable by links, and
     the vector with that id is ``kept``.  Null, empty and zero vectors, and those with a null, infinite
-    or NaN component, link with nothing.
+    or NaN component, link with nothing.  Every row gives one row, also with a repeated id;
+    rows without an id are linked too, but never name a group.
 
     Equal vectors are compared once, with their number as weight.  Tiles
     return sums and one link per row, never their pairs.
@@ -96,10 +97,10 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
     value = vectors.schema["embedding"].dataType.elementType.simpleString()
     kind = "<f4" if value == "float" else "<f8"
     fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(math.inf))) & F.exists("embedding", lambda x: x != 0)
+    fine = F.coalesce(fine, F.lit(False))
     usable = vectors.filter(fine).select(F.col("vec_id").cast("long"), "embedding", F.xxhash64("embedding").alias("key"), F.hash("embedding").alias("key_2"))
-    classes = usable.groupBy("key", "key_2").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    firsts = usable.join(classes, (usable["vec_id"] == classes["first_id"])).select("first_id", "copies", "embedding")
-    firsts = cut_lineage(firsts)
+    firsts = usable.groupBy("key", "key_2").agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+    firsts = cut_lineage(firsts.withColumn("row", F.monotonically_increasing_id()))
     blocks = max(1, math.ceil(firsts.count() / BLOCK))
 
     def pack(table: pa.Table) -> pa.Table:
@@ -107,11 +108,11 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
         flat = table.column("embedding").combine_chunks().flatten().to_numpy(zero_copy_only=False)
         return pa.table({
             "size": table.column("size")[:1], "block": table.column("block")[:1],
-            "ids": [table.column("first_id").to_numpy().tobytes()], "copies": [table.column("copies").to_numpy().tobytes()],
+            "ids": [table.column("row").to_numpy().tobytes()], "copies": [table.column("copies").to_numpy().tobytes()],
             "data": [flat.astype(kind).tobytes()],
         })
 
-    dealt = firsts.withColumns({"size": F.size("embedding"), "block": F.pmod(F.xxhash64("first_id"), F.lit(blocks)).cast("int")})
+    dealt = firsts.withColumns({"size": F.size("embedding"), "block": F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")})
     packed = cut_lineage(dealt.groupBy("size", "block").applyInArrow(pack, "size int, block int, ids binary, copies binary, data binary"))
     partners = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     tiles = packed.withColumn("other", partners).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -135,18 +136,15 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
         return pa.table({"id": every[some], "links": links[some], "head": every[parent[some]]})
 
     met = cut_lineage(tiles.groupBy("size", "low", "high").applyInArrow(tile, "id long, links long, head long"))
-    counts = met.groupBy("id").agg(F.sum("links").alias("links"))
-    merged = connected_components(met.select("id", "head"))
+    counts = met.groupBy(F.col("id").alias("row")).agg(F.sum("links").alias("links"))
     found = (
-        classes.join(counts.withColumnRenamed("id", "first_id"), "first_id", "left")
-        .join(merged.withColumnRenamed("id", "first_id"), "first_id", "left")
-        .select("key", "key_2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "first_id").alias("component_id"))
-    )
-    placed = usable.select("vec_id", "key", "key_2").join(found, ["key", "key_2"]).select("vec_id", "n_links", "component_id")
-    component = F.coalesce("component_id", "vec_id")
-    return vectors.select(F.col("vec_id").cast("long")).join(placed, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept")
+        name_groups(firsts.drop("embedding"), met.select("id", "head")).join(counts, "row", "left")
+        .select("key", "key_2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
     )
+    placed = usable.join(found, ["key", "key_2"]).select("vec_id", "n_links", "component_id")
+    vec_id = F.col("vec_id").cast("long")
+    others = vectors.filter(~fine).select(vec_id, F.lit(0).cast("long").alias("n_links"), vec_id.alias("component_id"))
+    return placed.union(others).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

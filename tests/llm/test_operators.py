@@ -139,6 +139,29 @@ def test_languages_and_domains_are_told_apart(spark):
         assert (tokens * rates.rate).sum() / tokens.sum() == pytest.approx(target, abs=0.01)
 
 
+def test_null_and_repeated_ids_give_one_row_each(spark):
+    text, large = " ".join(f"w{i}" for i in range(200)), 2**60 + 1
+    rows = [(1, text), (1, text), (1, "another text"), (2, text + " x"), (None, text), (None, None), (3, None), (3, None), (large, "a b c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit(None).cast("string"))
+    groups = near_copies.near_copies(docs).collect()
+    assert sorted(str(tuple(r)) for r in groups) == sorted(
+        str(r) for r in [(1, 196, 1), (1, 196, 1), (1, 1, 1), (2, 197, 1), (None, 196, 1), (None, 0, None), (3, 0, 3), (3, 0, 3), (large, 1, large)]
+    )
+    assert [r["kept"] for r in quality_rules.judge(docs).orderBy("n_words").collect()] == [False] * 5 + [True] * 4
+    sharded = shards.shard_documents(docs, 3).collect()
+    assert sorted((r["shard"], r["slot"]) for r in sharded) == [(s, i) for s in range(3) for i in range(3)]
+    results = [line_spread.remove_boilerplate(docs), packing.pack_documents(docs), mixing.mixing_rates(docs, spark.createDataFrame([(1, "x")], "id long, label string"))]
+    assert [r.count() for r in results] == [len(rows)] * 3
+
+
+def test_vectors_with_null_and_repeated_ids(spark):
+    rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [1.0, 2.1]), (None, [1.0, 2.0]), (None, None), (3, None), (3, None), (3, [5.0, -1.0])]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(str(tuple(r)) for r in found) == sorted(
+        str(r) for r in [(1, 3, 1, True), (1, 3, 1, True), (2, 3, 1, False), (None, 3, 1, False), (None, 0, None, True)] + [(3, 0, 3, True)] * 3
+    )
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = documents(spark, [""]).limit(0)
     none = spark.createDataFrame([], "id long, label string")
