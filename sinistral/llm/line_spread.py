@@ -1,8 +1,8 @@
 """Removal of boilerplate lines that many sites carry.
 
-HyperLogLog sketches estimate how many sites and how many different texts
-hold each line.  They merge by aggregation, so no line's documents meet in one
-task.  Lines whose estimate is near a threshold are counted exactly.
+Lines of enough different texts are counted by site.  HyperLogLog sketches
+estimate how many sites hold each.  They merge by aggregation, so no line's
+documents meet in one task.  Lines whose estimate is near the threshold are counted exactly.
 """
 
 from __future__ import annotations
@@ -12,47 +12,33 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sinistral.llm.lines import line_key, line_mark, lines_of, once, with_copy_marks
+from sinistral.llm.lines import described_line, line_key, lines_of, lines_of_many_texts, once, shared_lines
 from sinistral.llm.rows import row_key
 from sinistral.session import cut_lineage
 
 # A line is boilerplate if at least so many sites carry it.
 MIN_SITES = 10
-# Different texts a line needs for each of its documents, else it belongs to near copies of a few texts.
-COPIES_SHARE = 0.5
-# Sketches of 2^10 registers err by about 3 %; estimates within this factor of a threshold are counted exactly.
+# Sketches of 2^10 registers err by about 3 %; estimates within this factor of the threshold are counted exactly.
 SKETCH_BITS = 10
 NEAR = 1.25
 
 
 def document_lines(docs: DataFrame, site: str = "source") -> DataFrame:
-    """``(row, site, lines)``: hash and copy mark of the distinct lines of every document with a line."""
-    each = F.transform(F.array_distinct(lines_of(F.col("text"))), lambda x: F.struct(line_key(x).alias("line"), line_mark(x).alias("mark")))
+    """``(row, site, lines)``: the distinct lines, described, of every document with a line."""
     return (
         docs.filter(F.col("text").isNotNull())
-        .select(row_key().alias("row"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), once(each, lambda x: with_copy_marks(x, ["line"])).alias("lines"))
+        .select(row_key().alias("row"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.transform(F.array_distinct(lines_of(F.col("text"))), lambda x: described_line(x)).alias("lines"))
         .filter(F.size("lines") > 0)
     )
 
 
-def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """``line`` hashes on at least ``min_sites`` sites, of rows ``(site, copy_mark, line)``."""
-    sketched = lines.groupBy("line").agg(
-        F.count("*").alias("docs"),
-        F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sites"),
-        F.hll_sketch_agg("copy_mark", F.lit(SKETCH_BITS)).alias("texts"),
-    )
-    estimated = cut_lineage(
-        sketched.filter(F.col("docs") >= min_sites)
-        .select("line", "docs", F.hll_sketch_estimate("sites").alias("sites"), F.hll_sketch_estimate("texts").alias("texts"))
-        .filter((F.col("sites") * NEAR >= min_sites) & (F.col("texts") * NEAR >= COPIES_SHARE * F.col("docs")))
-    )
-    enough = (F.col("sites") >= min_sites) & (F.col("texts") >= COPIES_SHARE * F.col("docs"))
-    sure = (F.col("sites") >= min_sites * NEAR) & (F.col("texts") >= COPIES_SHARE * NEAR * F.col("docs"))
+def wide_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """``line`` hashes on at least ``min_sites`` sites, of rows ``(site, line)``."""
+    sketched = lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sites"))
+    estimated = cut_lineage(sketched.select("line", F.hll_sketch_estimate("sites").alias("sites")).filter(F.col("sites") * NEAR >= min_sites))
+    sure = F.col("sites") >= min_sites * NEAR
     near = lines.join(estimated.filter(~sure).select("line"), "line")
-    exact_sites = near.select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("sites"))
-    exact_texts = near.groupBy("line", "copy_mark").agg(F.count("*").alias("docs")).groupBy("line").agg(F.count("*").alias("texts"), F.sum("docs").alias("docs"))
-    exact = exact_sites.join(exact_texts, "line").filter(enough)
+    exact = near.select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("sites")).filter(F.col("sites") >= min_sites)
     return estimated.filter(sure).select("line").union(exact.select("line"))
 
 
@@ -61,14 +47,17 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
 
     ``docs`` needs ``doc_id``, ``text`` and the ``site`` column; all
     columns are kept.  Lines are compared without case and outer white space.  A
-    line found mostly in near copies of a few texts is content, not
-    boilerplate, and stays.  Documents without boilerplate keep their text byte for
+    line is boilerplate if at least ``min_sites`` sites and as many different texts
+    carry it, and then goes from copied texts too.  One found only in near copies of fewer texts is
+    content and stays.  Documents without boilerplate keep their text byte for
     byte; one of boilerplate only ends up empty.  Null texts stay null.  A null
     site is a site of its own.  Null and repeated ids are allowed.
     """
     held = cut_lineage(document_lines(docs, site))
-    lines = held.select("row", "site", F.explode("lines").alias("l")).select("row", "site", "l.*")
-    found = lines.join(boilerplate_lines(lines, min_sites), "line").groupBy(F.col("row").alias("_row")).agg(F.collect_set("line").alias("_found"))
+    shared = cut_lineage(shared_lines(held, min_sites - 1))
+    spread = cut_lineage(lines_of_many_texts(shared, min_sites - 1))
+    lines = shared.join(spread, "line").select("row", "site", "line")
+    found = lines.join(wide_lines(lines, min_sites), "line").groupBy(F.col("row").alias("_row")).agg(F.collect_set("line").alias("_found"))
 
     def rest(all_lines: Column) -> Column:
         kept = F.filter(all_lines, lambda x: ~F.array_contains(F.col("_found"), line_key(x)))

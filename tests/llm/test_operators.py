@@ -106,6 +106,15 @@ def test_document_of_host_lines_only_is_depleted(spark):
     assert [r["doc_id"] for r in quality_rules.judge(docs).filter("not kept").collect()] == [20]
 
 
+def test_footer_goes_although_a_copied_text_has_it(spark):
+    rng = random.Random(6)
+    # Invented pages with one footer; one text with it is copied far more often than there are other pages.
+    pages = [" ".join(words(rng, 60)) for _ in range(40)]
+    copied = "\n".join(" ".join(words(rng, 30)) for _ in range(3))
+    docs = documents(spark, [text + "\nAll rights reserved" for text in pages + [copied] * 120])
+    assert [r["text"] for r in line_spread.remove_boilerplate(docs).orderBy("doc_id").collect()] == pages + [copied] * 120
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     texts = [f"text {i // 4}" for i in range(400)] + ["hot"] * 200 + [None, ""]
     rows = shards.shard_documents(documents(spark, texts), 10).toPandas()
