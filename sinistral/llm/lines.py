@@ -105,36 +105,3 @@ def lines_of_many_texts(lines: DataFrame, limit: int) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("mark").isNull(), F.col("docs"))), F.lit(0)).alias("copies"),
     )
     return per_line.filter(F.col("whole") + F.greatest(F.lit(0), F.col("thin") - F.col("copies") / REWRITTEN) > limit).select("line")
-
-
-def line_mark(line: Column) -> Column:
-    """The least hash of a line's parts between stops and commas: mostly the same in near copies."""
-    return F.array_min(F.transform(F.array_remove(F.split(line, r"[.,]+"), ""), lambda part: F.xxhash64(part)))
-
-
-def with_copy_marks(lines: Column, fields: list[str]) -> Column:
-    """``fields`` of each line of a text, and ``copy_mark``: the least ``mark`` among its other lines, or 0.
-
-    It tells the text around a line, so near copies of a text give a line one
-    mark, and different texts give it different ones.
-    """
-
-    def marked(least: Column) -> Column:
-        around = lambda line: F.when(line["mark"] == F.get(least, F.lit(0)), F.get(least, F.lit(1))).otherwise(F.get(least, F.lit(0)))
-        return F.transform(lines, lambda line: F.struct(*[line[f].alias(f) for f in fields], F.coalesce(around(line), F.lit(0)).alias("copy_mark")))
-
-    marks = F.array_compact(F.array_distinct(F.transform(lines, lambda line: line["mark"])))
-    return once(F.slice(F.sort_array(marks), 1, 2), marked)
-
-
-def spread_lines(lines: DataFrame, keys: list[str], limit: int, copies_share: float) -> DataFrame:
-    """The ``keys`` of lines found in more than ``limit`` different texts.
-
-    ``lines`` has one row per document and distinct line, with its
-    ``copy_mark``.  Near copies of a text share their mark and count
-    once.  A line that mostly comes with copies of a few texts, with fewer
-    marks than ``copies_share`` of its documents, belongs to them and passes.
-    """
-    per_mark = lines.groupBy(*keys, "copy_mark").agg(F.count("*").alias("docs"))
-    per_line = per_mark.groupBy(*keys).agg(F.count("*").alias("texts"), F.sum("docs").alias("docs"))
-    return per_line.filter((F.col("texts") > limit) & (F.col("texts") >= F.lit(copies_share) * F.col("docs"))).select(*keys)

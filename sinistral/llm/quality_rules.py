@@ -11,15 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sinistral.llm.lines import line_key, line_mark, lines_of, once, spread_lines, window_hashes, with_copy_marks, words_of
+from sinistral.llm.lines import described_line, lines_of, lines_of_many_texts, once, shared_lines, window_hashes, words_of
 from sinistral.session import cut_lineage
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # A line is boilerplate of a host if more different texts than this carry it there.
 LINE_TEXTS = 10
-# Marks a line needs for each of its documents, else it belongs to near copies of a few texts.
-COPIES_SHARE = 0.5
 # A document is depleted if boilerplate lines leave it less than this share of its words.
 MIN_OWN_PERCENT = 20
 
@@ -45,8 +43,9 @@ def _repeated_words(hashes: Column) -> Column:
 
 
 def text_counts(docs: DataFrame, host: str = "source") -> DataFrame:
-    """One compact row per document: its counts, and hash, words and copy mark of each line."""
+    """One compact row per document: its counts, and its lines, described within the host."""
     text = F.coalesce(F.col("text"), F.lit(""))
+    site = F.coalesce(F.col(host).cast("string"), F.lit(""))
 
     def counts(words: Column) -> Column:
         return once(
@@ -61,20 +60,16 @@ def text_counts(docs: DataFrame, host: str = "source") -> DataFrame:
     def lines(found: Column) -> Column:
         return F.struct(
             (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
-            once(
-                F.transform(found, lambda x: F.struct(line_key(x).alias("line"), F.size(words_of(x)).alias("words"), line_mark(x).alias("mark"))),
-                lambda each: with_copy_marks(each, ["line", "words"]),
-            ).alias("each"),
+            F.transform(found, lambda x: described_line(x, site)).alias("each"),
         )
 
     read = docs.select(
         F.col("doc_id"),
-        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
         (F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
         once(words_of(text), counts).alias("c"),
         once(lines_of(text), lines).alias("l"),
     )
-    return read.select("doc_id", "host", "n_symbols", "c.*", F.col("l.n_dup_lines"), F.col("l.each").alias("lines"))
+    return read.select("doc_id", "n_symbols", "c.*", F.col("l.n_dup_lines"), F.col("l.each").alias("lines"))
 
 
 def judge(docs: DataFrame, host: str = "source", line_texts: int = LINE_TEXTS) -> DataFrame:
@@ -94,12 +89,8 @@ def judge(docs: DataFrame, host: str = "source", line_texts: int = LINE_TEXTS) -
     host is a host of its own.  Every row gives one row, also with a null or repeated id.
     """
     counted = cut_lineage(text_counts(docs, host).withColumn("row", F.monotonically_increasing_id()))
-    lines = (
-        counted.select("row", "host", F.explode("lines").alias("l"))
-        .groupBy("row", "host", F.col("l.line").alias("line")).agg(F.min("l.copy_mark").alias("copy_mark"), F.sum("l.words").alias("words"))
-    )
-    common = spread_lines(lines, ["host", "line"], line_texts, COPIES_SHARE)
-    removed = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_host_words"))
+    shared = cut_lineage(shared_lines(counted.select("row", "lines"), line_texts))
+    removed = shared.join(lines_of_many_texts(shared, line_texts), "line").groupBy("row").agg(F.sum("words").alias("n_host_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     own = F.col("n_words") - F.col("n_host_words")
     return (

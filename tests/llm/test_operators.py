@@ -115,6 +115,25 @@ def test_footer_goes_although_a_copied_text_has_it(spark):
     assert [r["text"] for r in line_spread.remove_boilerplate(docs).orderBy("doc_id").collect()] == pages + [copied] * 120
 
 
+@pytest.mark.parametrize("shared", [2, 5, 10, 20])
+def test_template_lines_are_told_from_edited_copies(spark, shared):
+    rng = random.Random(shared)
+    # Invented pages of one template with a line of their own each, and copies of another text with one changed word each.
+    template = [" ".join(words(rng, 50)) for _ in range(shared)]
+    pages = ["\n".join(template + [" ".join(words(rng, 12))]) for _ in range(60)]
+    base, copies = [words(rng, 20) for _ in range(shared + 1)], []
+    for i in range(60):
+        lines = [list(line) for line in base]
+        rng.choice(lines)[rng.randrange(20)] = f"edit{i}"
+        copies.append("\n".join(map(" ".join, lines)))
+    docs = documents(spark, pages + copies)
+    verdicts = quality_rules.judge(docs.withColumn("source", F.lit("one"))).orderBy("doc_id").collect()
+    assert [r["n_host_words"] for r in verdicts] == [50 * shared] * 60 + [0] * 60
+    assert [r["kept"] for r in verdicts] == [False] * 60 + [True] * 60
+    left = [r["text"] for r in line_spread.remove_boilerplate(docs).orderBy("doc_id").collect()]
+    assert left == [page.split("\n")[-1] for page in pages] + copies
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     texts = [f"text {i // 4}" for i in range(400)] + ["hot"] * 200 + [None, ""]
     rows = shards.shard_documents(documents(spark, texts), 10).toPandas()
