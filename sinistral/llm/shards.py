@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,8 +12,10 @@ from sinistral.session import cut_lineage
 
 SHARDS = 40
 ROUNDS = 6
-# Room in a shard above its even share while documents move; the final cut takes it back.
+# Room in a shard above its even share while documents move; the final placing takes it back.
 ROOM = 0.5
+# Groups below this share of a shard are placed in batches, so that a bounded number of places is chosen.
+BATCHES = 100
 
 
 def _uniform(*columns: str | int) -> F.Column:
@@ -53,8 +56,29 @@ def propagate(members: DataFrame, loads: DataFrame, shards: int, rounds: int = R
     return members
 
 
-def even_slots(rows: DataFrame, order: list[str], shards: int) -> DataFrame:
-    """Cut the rows, in the given order, into shards whose sizes differ by one at most; add ``shard`` and ``slot``.
+def place(parts: list[tuple[int, int, int]], large: list[int], rooms: list[int]) -> tuple[list[int | None], list[tuple[int, int]]]:
+    """A shard for every part ``(goal, part, rows)``, or None where none has room; and ``(shard, rows)`` left for other rows.
+
+    The ``large`` groups take the first of these spans, whole shards as far as
+    possible.  A part goes to its goal, or to the emptiest shard if that is too full.
+    """
+    rooms, spans = list(rooms), []
+    for n in large:
+        while n:
+            s = max(range(len(rooms)), key=rooms.__getitem__)
+            spans.append((s, min(n, rooms[s])))
+            rooms[s], n = rooms[s] - spans[-1][1], n - spans[-1][1]
+    chosen: list[int | None] = [None] * len(parts)
+    for i in sorted(range(len(parts)), key=lambda i: (-parts[i][2], parts[i])):
+        goal, _, n = parts[i]
+        s = goal if rooms[goal] >= n else max(range(len(rooms)), key=rooms.__getitem__)
+        if rooms[s] >= n:
+            chosen[i], rooms[s] = s, rooms[s] - n
+    return chosen, spans + sorted(enumerate(rooms), key=lambda room: -room[1])
+
+
+def numbered(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Add ``_rank``, the place of each row in the given order, from 0.
 
     Rows are sorted by range over all tasks and numbered within each range; only
     the number of rows per range is summed across tasks.
@@ -65,24 +89,25 @@ def even_slots(rows: DataFrame, order: list[str], shards: int) -> DataFrame:
     placed = placed.withColumns({"_range": F.shiftright("_at", 33), "_at": F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))})
     sizes = placed.groupBy("_range").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"), F.sum("_n").over(Window.partitionBy()).alias("_total"))
-    ranked = placed.join(F.broadcast(starts), "_range").withColumn("_rank", F.col("_start") + F.col("_at"))
-    # Shard s holds ranks from ceil(s * total / shards) on.
-    ranked = ranked.withColumn("_shard", F.expr(f"(_rank * {shards}) div _total"))
-    first = F.expr(f"(_shard * _total + {shards - 1}) div {shards}")
-    return ranked.withColumns({"shard": F.col("_shard").cast("int"), "slot": F.col("_rank") - first}).drop("_range", "_at", "_n", "_start", "_total", "_rank", "_shard")
+    starts = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return placed.join(F.broadcast(starts), "_range").withColumn("_rank", F.col("_start") + F.col("_at")).drop("_range", "_at", "_start")
+
+
+def _span_at(rank: str, ends: list[int]) -> F.Column:
+    """Index of the span that holds a rank; ``ends`` has the rank after each span."""
+    return F.size(F.filter(F.array(*[F.lit(end) for end in ends]), lambda end: end <= F.col(rank)))
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``(doc_id, size, text_crc32, law, shard, slot, grown_shard)`` for every document.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Null and repeated ids are allowed.  Documents with equal texts are
-    linked.  They start scattered, move together by :func:`propagate`, and a
-    final cut in order of shard and text makes row counts differ by one at
-    most (law ``rows``).  ``size`` is the text's UTF-8 bytes plus 16, ``slot`` numbers a
+    linked.  They start scattered and move together by :func:`propagate`.  Each group then
+    stays whole in the shard that most of it reached, or in one with room, and single rows
+    fill up the shards, so row counts differ by one at most (law ``rows``).  ``size`` is the text's UTF-8 bytes plus 16, ``slot`` numbers a
     shard's rows from 0, ``grown_shard`` is null.  Null texts are linked with empty
-    ones, and have their checksum.  A group larger than a shard does not
-    move: its rows come first in that order and fill neighbouring shards.
+    ones, and have their checksum.  Only a group that no
+    shard has room for is split; one larger than a shard fills whole shards first.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = cut_lineage(
@@ -95,18 +120,32 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
             F.pmod(F.xxhash64("doc_id", text), F.lit(shards)).cast("int").alias("shard"),
         )
     )
-    groups = rows.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1")
-    # Fewer than ``shards`` groups can be larger than a shard.
-    large = [r["group"] for r in groups.filter(F.col("n") > rows.count() / shards).collect()]
-    rows = rows.withColumn("shard", F.when(F.col("group").isin(large), F.lit(-1)).otherwise(F.col("shard")))
-    small = rows.filter("shard >= 0")
-    linked = cut_lineage(small.select("row", "group", "shard").join(groups.select("group"), "group"))
-    alone = small.groupBy("shard").agg(F.count("*").alias("n")).join(linked.groupBy("shard").agg(F.count("*").alias("m")), "shard", "left")
+    total = rows.count()
+    starts = [-(-s * total // shards) for s in range(shards + 1)]
+    rooms = [end - start for start, end in zip(starts, starts[1:])]
+    groups = cut_lineage(rows.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1"))
+    # Fewer than ``shards`` groups can be larger than every shard.
+    large = {r["group"]: r["n"] for r in groups.filter(F.col("n") > max(rooms)).orderBy("group").collect()}
+    linked = cut_lineage(rows.select("row", "group", "shard").join(groups.filter(F.col("n") <= max(rooms)).select("group"), "group"))
+    alone = rows.filter(~F.col("group").isin(list(large))).groupBy("shard").agg(F.count("*").alias("n")).join(linked.groupBy("shard").agg(F.count("*").alias("m")), "shard", "left")
     moved = propagate(linked, alone.select("shard", (F.col("n") - F.coalesce("m", F.lit(0))).alias("n")), shards)
-    final = rows.join(moved.select("row", F.col("shard").alias("to")), "row", "left").withColumn("label", F.coalesce("to", "shard")).drop("to", "shard")
-    return even_slots(final, ["label", "group", "row"], shards).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
-    )
+
+    reached = moved.groupBy("group", "shard").agg(F.count("*").alias("n")).groupBy("group").agg(F.max(F.struct("n", "shard"))["shard"].alias("goal"), F.sum("n").alias("n"))
+    part = F.when(F.col("n") * BATCHES >= max(rooms), F.col("group")).otherwise(F.pmod("group", F.lit(BATCHES)))
+    reached = cut_lineage(reached.withColumn("part", part))
+    # At most ``shards * BATCHES`` parts of each kind.
+    parts = [tuple(r) for r in reached.groupBy("goal", "part").agg(F.sum("n").alias("n")).collect()]
+    chosen, spans = place(parts, list(large.values()), rooms)
+    homes = rows.sparkSession.createDataFrame([(*p[:2], s) for p, s in zip(parts, chosen)], "goal int, part long, home int")
+    homes = reached.join(F.broadcast(homes), ["goal", "part"]).select("group", "home", F.lit(1).alias("turn"))
+    settled = cut_lineage(rows.drop("shard").join(homes, "group", "left"))
+    turn = F.when(F.col("group").isin(list(large)), 0).otherwise(F.coalesce("turn", F.lit(2)))
+    loose = numbered(settled.filter("home is null").withColumn("turn", turn), ["turn", "group", "row"])
+    ends = list(itertools.accumulate(n for _, n in spans))
+    loose = loose.withColumn("home", F.get(F.array(*[F.lit(s) for s, _ in spans]), _span_at("_rank", ends))).drop("_rank")
+    final = numbered(settled.filter("home is not null").unionByName(loose), ["home", "group", "row"])
+    slot = F.col("_rank") - F.get(F.array(*[F.lit(start).cast("long") for start in starts]), F.col("home"))
+    return final.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("home").alias("shard"), slot.alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,6 +142,12 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert (rows[rows.doc_id < 400].groupby("text_crc32").shard.nunique() == 1).sum() >= 75
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    texts = [f"copied {i % 5}" for i in range(5 * 60)] + [f"pair {i // 2}" for i in range(200)] + [f"single {i}" for i in range(500)]
+    rows = shards.shard_documents(documents(spark, texts), 10).toPandas()
+    assert (rows.groupby("shard").size() == 100).all() and (rows.groupby("text_crc32").shard.nunique() == 1).all()
+
+
 def test_url_rules_and_likelihood(spark):
     cases = [("http://A.net/x?q", "a.net", "/x", "net/"), ("https://m.example.net/en/1#t", "m.example.net", "/en/1", "example.net/en/"),
              ("http://b.net", "b.net", "", None), ("http://notexample.com/de/", "notexample.com", "/de/", None), ("x", "", "", None), (None, "", "", None)]
