@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sinistral.llm.lines import described_line, line_key, lines_of, lines_of_many_texts, once, shared_lines
+from sinistral.llm.lines import SPACE, described_line, line_key, lines_of, lines_of_many_texts, once, shared_lines
 from sinistral.llm.rows import row_key
 from sinistral.session import cut_lineage
 
@@ -26,9 +26,8 @@ NEAR = 1.25
 def document_lines(docs: DataFrame, site: str = "source") -> DataFrame:
     """``(row, site, lines)``: the distinct lines, described, of every document with a line."""
     return (
-        docs.filter(F.col("text").isNotNull())
+        docs.filter(F.btrim("text", F.lit(SPACE)) != "")
         .select(row_key().alias("row"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.transform(F.array_distinct(lines_of(F.col("text"))), lambda x: described_line(x)).alias("lines"))
-        .filter(F.size("lines") > 0)
     )
 
 

@@ -45,8 +45,10 @@ def line_parts(words: Column) -> Column:
     edited words keeps some of them, and another line has none.
     """
     length = F.least(F.lit(8), F.greatest(F.lit(1), F.shiftright(F.size(words), 2)))
-    starts = F.transform(F.slice(words, F.lit(1), F.size(words) - length + 1), lambda word, i: F.struct(F.xxhash64(word).alias("h"), i.alias("at")))
-    return F.transform(F.slice(F.sort_array(starts), 1, 4), lambda start: F.xxhash64(F.slice(words, start["at"] + 1, length)))
+    # Hash and place share one number, which sorts faster than a pair.
+    place, rest = F.lit((1 << 20) - 1), F.lit(-1 << 20)
+    starts = F.transform(F.slice(words, F.lit(1), F.size(words) - length + 1), lambda word, i: F.xxhash64(word).bitwiseAND(rest).bitwiseOR(i.bitwiseAND(place)))
+    return F.transform(F.slice(F.sort_array(starts), 1, 4), lambda start: F.xxhash64(F.slice(words, start.bitwiseAND(place).cast("int") + 1, length)))
 
 
 def described_line(line: Column, *scope: Column) -> Column:
