@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from sinistral.llm.wordhash import mix, text_slices
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-# Longest context, in bytes, and the cells that each order's contexts are hashed into.
+# Longest context, in bytes.
 ORDER = 4
-CELLS = 1 << 15
 # Weight of the shorter context's estimate, as a number of sightings.
 SMOOTHING = 2.0
 # Buckets of score differences, from -8 to 8, that the threshold is calibrated on.
@@ -48,7 +47,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _contexts(urls: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, int]]:
-    """For every order: row, cell of the context and cell of context and next byte, at each byte with that much before it."""
+    """For every order: row, hash of the context and hash of context and next byte, at each byte with that much before it."""
     for first, raw, offsets in text_slices(urls):
         codes = raw.astype(np.uint64)
         row = np.repeat(np.arange(len(offsets) - 1) + first, np.diff(offsets))
@@ -59,16 +58,27 @@ def _contexts(urls: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
                 context[order:] = context[order:] * np.uint64(256) + codes[:-order] + np.uint64(1)
             full = place >= order
             known = mix(context[full] + np.uint64(order))
-            after = mix(known ^ (codes[full] + np.uint64(1)))
-            yield order, row[full], (known % np.uint64(CELLS)).astype(np.int64), (after % np.uint64(CELLS)).astype(np.int64), np.flatnonzero(full)
+            # The high bits keep a byte without context apart from contexts, which are small numbers.
+            after = mix(known ^ ((codes[full] + np.uint64(1)) << np.uint64(48)))
+            yield order, row[full], known.view(np.int64), after.view(np.int64), np.flatnonzero(full)
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Sightings of contexts and of contexts with the next byte, for rejected (0) and accepted (1) addresses."""
+    """Sightings of every context, and of every context with its next byte, in rejected (0) and accepted (1) addresses.
 
-    contexts: np.ndarray
-    nexts: np.ndarray
+    ``keys`` has their sorted hashes, so its size grows with the variety of the addresses.
+    """
+
+    keys: np.ndarray
+    sightings: np.ndarray
+
+    def seen(self, wanted: np.ndarray) -> np.ndarray:
+        """Sightings of each hash in rejected and accepted addresses."""
+        if not len(self.keys):
+            return np.zeros((2, len(wanted)))
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return self.sightings[:, at] * (self.keys[at] == wanted)
 
     def differences(self, urls: pa.Array) -> np.ndarray:
         """Mean log-likelihood per byte when accepted less that when rejected; 0 for empty addresses."""
@@ -76,9 +86,7 @@ class UrlModel:
         for order, row, known, after, at in _contexts(urls):
             if order == 0:
                 rows, chance = row, np.full((2, len(at)), 1 / 256)
-            for kind in (0, 1):
-                seen, then = self.contexts[kind, order, known], self.nexts[kind, order, after]
-                chance[kind, at] = (then + SMOOTHING * chance[kind, at]) / (np.maximum(seen, then) + SMOOTHING)
+            chance[:, at] = (self.seen(after) + SMOOTHING * chance[:, at]) / (self.seen(known) + SMOOTHING)
             if order == ORDER:
                 total += np.bincount(rows, np.log(chance[1]) - np.log(chance[0]), len(urls))
                 sizes += np.bincount(rows, minlength=len(urls))
@@ -88,26 +96,22 @@ class UrlModel:
 def fit(known: DataFrame) -> UrlModel:
     """Counts over all rows ``(kind, address)``: kind 0 for rejected, 1 for accepted.
 
-    Each task sends its non-zero cells; their number is bounded by the model's size.
+    Tasks send the distinct hashes of each slice with their number, and Spark adds them up.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 2, ORDER + 1, CELLS), np.int64)
         for batch in batches:
             kinds = batch.column(0).to_numpy(zero_copy_only=False)
-            for order, row, context, after, _ in _contexts(batch.column(1)):
+            for _, row, context, after, _ in _contexts(batch.column(1)):
                 for kind in (0, 1):
                     own = kinds[row] == kind
-                    sums[0, kind, order] += np.bincount(context[own], minlength=CELLS)
-                    sums[1, kind, order] += np.bincount(after[own], minlength=CELLS)
-        cells = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(sums.reshape(-1)[cells])], ["cell", "n"])
-
-    rows = known.select("kind", "address").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(2 * 2 * (ORDER + 1) * CELLS)
-    table[rows["cell"].to_numpy(np.int64)] = rows["n"].to_numpy(np.float64)
-    contexts, nexts = table.reshape(2, 2, ORDER + 1, CELLS)
-    return UrlModel(contexts, nexts)
+                    keys, n = np.unique(np.concatenate([context[own], after[own]]), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), kind)), pa.array(n)], ["key", "kind", "n"])
+
+    counted = known.select("kind", "address").mapInArrow(count, "key long, kind long, n long")
+    of_kind = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0))
+    rows = counted.groupBy("key").agg(of_kind(0).alias("rejected"), of_kind(1).alias("accepted")).toPandas().sort_values("key")
+    return UrlModel(rows["key"].to_numpy(np.int64), rows[["rejected", "accepted"]].to_numpy(np.float64).T.copy())
 
 
 def score(rows: DataFrame, model: UrlModel, columns: list[str]) -> DataFrame:

@@ -158,6 +158,18 @@ def test_url_rules_and_likelihood(spark):
     assert (found[len(rows) - 2]["verdict"], found[len(rows) - 1]["verdict"]) == ("block", "allow")
 
 
+def test_address_models_count_every_context(spark):
+    rng = random.Random(8)
+    # Invented addresses with far more different runs of bytes than a small table could keep apart.
+    rows = [(i % 2, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=60))) for i in range(3000)]
+    model = urls.fit(spark.createDataFrame(rows, "kind int, address string"))
+    runs = [{a[i : i + n] for _, a in rows for i in range(61 - n)} for n in range(1, 6)]
+    # Each order has its contexts, which a byte follows, and its contexts with that byte.
+    contexts = [{a[i : i + n] for _, a in rows for i in range(60 - n)} for n in range(5)]
+    assert len(model.keys) == sum(map(len, runs)) + sum(map(len, contexts))
+    assert model.sightings.sum() == 2 * sum(3000 * (60 - n) for n in range(5))
+
+
 def test_languages_and_domains_are_told_apart(spark):
     rng = random.Random(4)
     text = lambda stems: " ".join(rng.choice(stems) + rng.choice(stems) for _ in range(80))
