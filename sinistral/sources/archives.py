@@ -17,6 +17,7 @@ archive plus a small batch of decompressed members.
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import zipfile
 import zlib
@@ -61,7 +62,7 @@ def _entries(data: bytes) -> Iterator[tuple]:
                 continue
             try:
                 yield name, "read", zf.read(info)
-            except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError):
+            except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, ValueError, EOFError, RuntimeError):
                 yield name, "damaged", None
 
 

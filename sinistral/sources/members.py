@@ -15,6 +15,8 @@ tens of thousands of lines), so a member that fails contributes no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,8 @@ from sinistral.constants import (
 )
 from sinistral.session import fits_broadcast
 from sinistral.sources import xlsx as _xlsx
-from sinistral.sources.xlsx import XLSX_ROWS_SCHEMA, xlsx_rows
+from sinistral.sources.delimited import record_fields
+from sinistral.sources.xlsx import SHEET_SCHEMA, XLSX_ROWS_SCHEMA, sheet_rows, xlsx_rows
 
 # The workbook reader depends only on the standard library and pandas; ship it
 # to the Python workers by value so they need no copy of this package.
@@ -42,9 +45,6 @@ except (ImportError, AttributeError, ValueError):
 
 FORMATS = ("csv", "txt", "xlsx")
 
-# A field of a ';'-separated line: quoted, with doubled quotes inside, or plain.
-_CSV_FIELD = r'''("[^"]*+(?:""[^"]*+)*+"|[^;]*)(?:;|$)'''
-
 # A UTF-8 byte-order mark as it reads after Latin-1 decoding.
 _BOM_AS_LATIN1 = "^\u00ef\u00bb\u00bf"
 
@@ -95,10 +95,8 @@ def _delimited_lines(members: DataFrame, fmt: str) -> DataFrame:
     """Members of one delimited format with ``lines`` (non-empty text lines, BOM removed)."""
     text = F.regexp_replace(F.decode("content", "ISO-8859-1"), _BOM_AS_LATIN1, "")
     lines = F.filter(F.split(text, r"\r?\n"), lambda line: line != "")
-    sep = ";" if fmt == "csv" else "\t"
-    header = F.when(
-        F.size("lines") > 0, F.transform(F.split(F.col("lines")[0], sep), _strip_quotes)
-    )
+    first = _parse_line(fmt)(F.col("lines")[0])
+    header = F.when(F.size("lines") > 0, first if fmt == "csv" else F.transform(first, _strip_quotes))
     return (
         members.filter(member_format("member") == fmt)
         .select("archive", "member", "landed_at", lines.alias("lines"))
@@ -107,26 +105,9 @@ def _delimited_lines(members: DataFrame, fmt: str) -> DataFrame:
     )
 
 
-def _parse_line(fmt: str):
-    """Per-line parser to an array of fields: a tab split for ``.txt``, a ';' split outside quotes for ``.csv``.
-
-    Only a line holding a double quote is matched field by field; any other
-    line parses to exactly its ';'-split, which is far cheaper.  Lines may have
-    any number of fields.
-    """
-    if fmt == "txt":
-        return lambda line: F.split(line, "\t")
-
-    def unquoted(field: Column) -> Column:
-        quoted = (F.length(field) > 1) & F.startswith(field, F.lit('"')) & F.endswith(field, F.lit('"'))
-        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(quoted, inner).otherwise(field)
-
-    def parse(line: Column) -> Column:
-        fields = F.transform(F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1), unquoted)
-        return F.when(line.contains('"'), fields).otherwise(F.split(line, ";"))
-
-    return parse
+def _parse_line(fmt: str) -> Callable[[Column], Column]:
+    """Per-line parser to an array of any number of fields: quotes only matter in ``.csv``."""
+    return record_fields if fmt == "csv" else lambda line: F.split(line, "\t")
 
 
 def _delimited_rows(members: DataFrame, fmt: str) -> tuple[DataFrame, DataFrame]:
@@ -288,39 +269,67 @@ def file_status(members: DataFrame) -> DataFrame:
     ``missing_columns`` or ``read``.
     """
     heads, _ = decode_members(members)
-    missing = missing_columns(F.col("header"))
+    return _status(heads.unionByName(_ignored(members)))
+
+
+def _ignored(members: DataFrame) -> DataFrame:
+    """Heads of the members that are no ledger files."""
+    return members.filter(member_format("member").isNull()).select(
+        "archive", "member", "landed_at",
+        F.lit(None).cast("string").alias("format"), F.lit(None).cast("array<string>").alias("header"),
+        F.lit(0).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_claims"),
+    )
+
+
+def _status(heads: DataFrame) -> DataFrame:
+    missing = F.when(F.col("header").isNotNull(), missing_columns(F.col("header"))).otherwise(F.array().cast("array<string>"))
     status = (
-        F.when(F.col("header").isNull(), F.lit("unreadable"))
-        .when(F.size(missing) > 0, F.lit("missing_columns"))
+        F.when(F.col("format").isNull(), F.lit("ignored"))
+        .when(F.col("header").isNull(), F.lit("unreadable"))
+        .when(F.size("missing") > 0, F.lit("missing_columns"))
         .otherwise(F.lit("read"))
     )
-    decoded = heads.select(
-        "archive",
-        "member",
-        "landed_at",
-        "format",
-        status.alias("status"),
-        F.when(F.col("header").isNotNull(), missing).otherwise(F.array().cast("array<string>")).alias("missing"),
-        "n_lines",
-        "n_claims",
-    ).select(
-        "archive",
-        "member",
-        "landed_at",
-        "format",
-        "status",
-        "missing",
-        F.when(F.col("status") == "read", F.col("n_lines")).otherwise(F.lit(0)).cast("long").alias("n_lines"),
-        F.when(F.col("status") == "read", F.coalesce("n_claims", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("n_claims"),
-    )
-    ignored = members.filter(member_format("member").isNull()).select(
-        "archive",
-        "member",
-        "landed_at",
-        F.lit(None).cast("string").alias("format"),
-        F.lit("ignored").alias("status"),
-        F.array().cast("array<string>").alias("missing"),
-        F.lit(0).cast("long").alias("n_lines"),
-        F.lit(0).cast("long").alias("n_claims"),
-    )
-    return decoded.unionByName(ignored)
+    judged = heads.withColumn("missing", missing).withColumn("status", status)
+    counts = [F.when(F.col("status") == "read", F.coalesce(n, F.lit(0))).otherwise(F.lit(0)).cast("long").alias(n) for n in ("n_lines", "n_claims")]
+    return judged.select("archive", "member", "landed_at", "format", "status", "missing", *counts)
+
+
+# What a claims line carries beyond its place: registration and both balances.
+CLAIMS_FIELDS = ["reg_ans", "vl_saldo_inicial", "vl_saldo_final"]
+
+
+def read_claims(members: DataFrame) -> DataFrame:
+    """One row per member with its head and its claims lines, each file decoded once.
+
+    ``format``, ``header`` and ``n_lines`` describe the file; ``claims`` holds, for a readable
+    one, ``line_no`` and :data:`CLAIMS_FIELDS` of its lines of the claims account.
+    Checkpoint the result before taking it apart with :func:`claims_lines` and :func:`claims_status`.
+    """
+    key = ["archive", "member", "landed_at"]
+    sheets = []
+    for fmt in ("csv", "txt"):
+        parse = _parse_line(fmt)
+        sheets.append(_delimited_lines(members, fmt).select(*key, F.lit(fmt).alias("format"), "header", F.transform("lines", parse).alias("rows")))
+    books = members.filter(member_format("member") == "xlsx").select(*key, "content").mapInPandas(sheet_rows, SHEET_SCHEMA)
+    sheets.append(books.select(*key, F.lit("xlsx").alias("format"), F.get("rows", F.lit(0)).alias("header"), "rows"))
+    decoded = sheets[0].union(sheets[1]).union(sheets[2]).withColumn("at", header_positions(F.col("header")))
+
+    def value(line: Column, name: str) -> Column:
+        return F.nullif(F.when(F.col("at")[name] > 0, F.try_element_at(line, F.col("at")[name])), F.lit(""))
+
+    numbered = F.transform("rows", lambda row, i: F.struct(i.cast("long").alias("line_no"), row.alias("fields")))
+    claims = F.filter(numbered, lambda x: (x["line_no"] > 0) & (value(x["fields"], "descricao") == CLAIMS_ACCOUNT))
+    bound = F.transform(claims, lambda x: F.struct(x["line_no"], *[value(x["fields"], name).alias(name) for name in CLAIMS_FIELDS]))
+    n_lines = F.greatest(F.coalesce(F.size("rows"), F.lit(0)) - 1, F.lit(0)).cast("long")
+    read = decoded.select(*key, "format", "header", n_lines.alias("n_lines"), F.when(_readable(F.col("header")), bound).alias("claims"))
+    return read.unionByName(_ignored(members).drop("n_claims"), allowMissingColumns=True)
+
+
+def claims_lines(decoded: DataFrame) -> DataFrame:
+    """``archive``, ``member``, ``landed_at``, ``line_no`` and :data:`CLAIMS_FIELDS` of the claims lines of :func:`read_claims`."""
+    return decoded.select("archive", "member", "landed_at", F.inline("claims"))
+
+
+def claims_status(decoded: DataFrame) -> DataFrame:
+    """The read status of each member of :func:`read_claims`, as :func:`file_status` gives it."""
+    return _status(decoded.withColumn("n_claims", F.coalesce(F.size("claims"), F.lit(0)).cast("long")))

@@ -9,16 +9,17 @@ registry row, and travels with the row through every join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sinistral.functions.cnpj import cnpj_digits, cnpj_invalid_reason, cnpj_is_valid
 from sinistral.functions.text import registration_key
+from sinistral.sources.delimited import record_fields, text_records
 
 # Registry file headers that may carry each canonical column, in priority order.
 REGISTRY_ALIASES = {
-    "reg_id": ("REGISTRO_OPERADORA", "RegistroANS", "REG_ANS", "REGISTRO_ANS", "CD_REGISTRO_ANS"),
+    "reg_id": ("REG_ANS", "REGISTRO_ANS", "CD_REGISTRO_ANS", "REGISTRO_OPERADORA", "RegistroANS"),
     "cnpj": ("CNPJ", "CD_CNPJ"),
     "legal_name": ("Razao_Social", "NM_RAZAO_SOCIAL"),
     "modality": ("Modalidade",),
@@ -34,6 +35,8 @@ STAGED_COLUMNS = {
     "state": "uf",
 }
 
+_RECORDS = "array<struct<" + ", ".join(f"{name}: string" for name in REGISTRY_ALIASES) + ">>"
+
 BASE_COLUMNS = ["ord", "reg_id", "cnpj", "legal_name", "modality", "state"]
 
 
@@ -52,36 +55,59 @@ def canonical_registry(raw: DataFrame) -> DataFrame:
     return with_keys(base)
 
 
-def read_registry_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", sep: str = ";") -> DataFrame:
-    """A registry CSV file as published: header names resolved by alias, all text.
+def parse_registry_files(files: DataFrame) -> DataFrame:
+    """One row per published file ``(path, published_on, content)``, each decoded once.
 
-    Every value is read as a string so identifiers keep their leading zeros.
-    ``ord`` increases with the line position (file path, split, position in
-    the split), so "first" keeps meaning file order; it is not dense.
+    Returns ``path``, ``published_on``, ``status`` (``unreadable`` without a header,
+    ``missing_columns`` or ``read``), ``missing`` (the needed columns absent under all their names)
+    and ``records``: the data records of a read file in file order, as structs of
+    the canonical columns, else an empty list.  One task holds one file.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    raw = raw.withColumn("_path", F.col("_metadata.file_path")).withColumn("_start", F.col("_metadata.file_block_start"))
-    raw = raw.withColumn("_mono", F.monotonically_increasing_id())
-    columns = set(raw.columns)
-    picked = []
-    for name, aliases in REGISTRY_ALIASES.items():
-        found = next((a for a in aliases if a in columns), None)
-        picked.append((F.col(f"`{found}`") if found else F.lit(None).cast(StringType())).alias(name))
-    # A range-partitioned sort followed by a monotonically increasing id keeps
-    # file order without sending the file through one task.
-    ordered = raw.sort("_path", "_start", "_mono").select(
-        F.monotonically_increasing_id().alias("ord"),
-        *picked,
+    # A cast, not a decoder: invalid bytes must not fail the run.
+    text = F.regexp_replace(F.col("content").cast("string"), "^\\ufeff", "")
+    split = files.select("path", "published_on", text_records(text).alias("lines"))
+    split = split.withColumn("header", F.when(F.size("lines") > 0, record_fields(F.get("lines", F.lit(0)))))
+
+    def position(aliases: tuple[str, ...]) -> Column:
+        found = [F.nullif(F.array_position("header", alias), F.lit(0)) for alias in aliases]
+        return F.coalesce(*found).cast("int")
+
+    placed = split.withColumn("at", F.struct(*[position(aliases).alias(name) for name, aliases in REGISTRY_ALIASES.items()]))
+    missing = F.array_compact(F.array(*[F.when(F.col("at")[name].isNull(), F.lit(name)) for name in REGISTRY_ALIASES]))
+    status = F.when(F.col("header").isNull(), "unreadable").when(F.size("missing") > 0, "missing_columns").otherwise("read")
+    judged = placed.withColumn("missing", F.when(F.col("header").isNotNull(), missing).otherwise(F.array().cast("array<string>"))).withColumn("status", status)
+
+    def bound(fields: Column) -> Column:
+        return F.struct(*[F.nullif(F.try_element_at(fields, F.col("at")[name]), F.lit("")).alias(name) for name in REGISTRY_ALIASES])
+
+    parsed = F.transform(F.transform(F.slice("lines", F.lit(2), F.size("lines")), record_fields), bound)
+    return judged.select(
+        "path", "published_on", "status", "missing",
+        F.when(F.col("status") == "read", parsed).otherwise(F.array().cast(_RECORDS)).alias("records"),
     )
-    return with_keys(ordered)
+
+
+def registry_file_rows(parsed: DataFrame) -> DataFrame:
+    """``path``, ``published_on``, ``ord`` (from 1 in file order) and the canonical columns of every record of parsed files."""
+    each = parsed.select("path", "published_on", F.posexplode("records").alias("at", "record"))
+    return each.select("path", "published_on", (F.col("at") + 1).cast("long").alias("ord"), "record.*")
+
+
+def registry_file_status(parsed: DataFrame) -> DataFrame:
+    """``path``, ``published_on``, ``status``, ``missing`` and ``n_records`` of parsed files."""
+    return parsed.select("path", "published_on", "status", "missing", F.size("records").cast("long").alias("n_records"))
+
+
+def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The published registry file at ``path``, canonical and with keys; ``ord`` is the record's place in it.
+
+    Fails if the file has no header or lacks a needed column.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", F.lit(None).cast("date").alias("published_on"), "content")
+    parsed = parse_registry_files(files)
+    problem = F.concat(F.lit("registry file "), "path", F.lit(": "), "status", F.lit(" "), F.array_join("missing", ", "))
+    checked = parsed.withColumn("records", F.when(F.col("status") == "read", F.col("records")).otherwise(F.raise_error(problem)))
+    return with_keys(registry_file_rows(checked).select(*BASE_COLUMNS))
 
 
 def registry_quarantine(registry: DataFrame) -> DataFrame:

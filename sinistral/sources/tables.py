@@ -35,3 +35,7 @@ def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "archive_files")
+
+
+def registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "registry_files")

@@ -15,10 +15,12 @@ import io
 import os
 import re
 import zipfile
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from sinistral.constants import REGISTRATION_ALIASES
+from sinistral.constants import CLAIMS_ACCOUNT, REGISTRATION_ALIASES
 from sinistral.sources import members as M
 from sinistral.sources import tables
 from tests.conftest import data_root
@@ -233,3 +235,23 @@ def test_latest_delivery_replaces_earlier_one(spark):
     members = spark.createDataFrame(rows, "archive string, member string, landed_at timestamp, content binary")
     lines = M.scan_ledger_files(M.latest_deliveries(members)).collect()
     assert [(r.landed_at, r.vl_saldo_final) for r in lines] == [(LANDED + dt.timedelta(days=30), "3")]
+
+
+def test_claims_decoded_once_equal_the_full_scan(spark):
+    """Heads and claims lines of one decoding equal the file status and the claims lines of the scan."""
+    members = tables.archive_members(spark, os.path.join(data_root(), "odd"))
+    decoded = M.read_claims(members).cache()
+    scanned = M.scan_ledger_files(members).filter(F.col("descricao") == CLAIMS_ACCOUNT)
+    lines = M.claims_lines(decoded)
+    assert lines.count() > 100 and lines.exceptAll(scanned.select(*lines.columns)).isEmpty() and scanned.select(*lines.columns).exceptAll(lines).isEmpty()
+    assert Counter(map(str, M.claims_status(decoded).collect())) == Counter(map(str, M.file_status(members).collect()))
+
+
+def test_quoted_header_binds_like_a_data_line(spark):
+    """A made-up file with the separator and quotes inside header and data fields."""
+    text = '"Nota; ""livre""";REG_ANS;DESCRICAO;VL_SALDO_INICIAL;VL_SALDO_FINAL\n"a; b";701;"x;y";1,00;"2,00"\n'
+    when = dt.datetime(2025, 1, 1)
+    members = spark.createDataFrame([("1T2025.zip", "a.csv", when, bytearray(text.encode("latin-1")))], "archive string, member string, landed_at timestamp, content binary")
+    row = M.scan_ledger_files(members).first()
+    assert (row.reg_ans, row.descricao, row.vl_saldo_inicial, row.vl_saldo_final) == ("701", "x;y", "1,00", "2,00")
+    assert M.header_aliases(members).first().header[0] == 'Nota; "livre"'
