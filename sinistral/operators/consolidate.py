@@ -73,6 +73,11 @@ def invalid_cnpj_report(facts: DataFrame) -> DataFrame:
     return invalid_facts(facts).select("cnpj", "reg_id", "legal_name").distinct()
 
 
+def rejects_first_seen(facts: DataFrame) -> DataFrame:
+    """:func:`invalid_cnpj_report` with ``first_key``, which sorts the rows by their first fact."""
+    return invalid_facts(facts).groupBy("cnpj", "reg_id", "legal_name").agg(F.min(fact_order_key()).alias("first_key"))
+
+
 def name_first_facts(facts: DataFrame) -> DataFrame:
     """One row per non-null (cnpj, legal_name): its first fact in fact order and its fact count."""
     named = facts.filter(F.col("cnpj").isNotNull() & F.col("legal_name").isNotNull())
@@ -98,9 +103,11 @@ def rank_names_first_seen(facts: DataFrame) -> DataFrame:
     )
 
 
-def name_conflict_pairs(facts: DataFrame) -> DataFrame:
+def name_conflict_pairs(facts: DataFrame, with_ranks: bool = False) -> DataFrame:
     """Every pair of a tax ID's names (ranks i < j) with name i's first period and each name's first expense.
 
+    ``with_ranks`` adds ``first_rank_1`` and ``first_rank_2``, which sort the pairs by first appearance.
+
     The pairs come from distinct names, whose count per tax ID is bounded by
     the registry rows sharing it.
     """
@@ -116,6 +123,7 @@ def name_conflict_pairs(facts: DataFrame) -> DataFrame:
         F.col("a.first.year").cast("int").alias("year"),
         F.col("a.first.expense").alias("expense_1"),
         F.col("b.first.expense").alias("expense_2"),
+        *([F.col("a.first_rank").alias("first_rank_1"), F.col("b.first_rank").alias("first_rank_2")] if with_ranks else []),
     )
 
 
