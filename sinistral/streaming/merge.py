@@ -5,11 +5,14 @@ newer than the one in the table, all of its rows by the rows of the new
 delivery.  An older or already applied delivery changes nothing, so
 applying the same deliveries twice, or in any order, gives the same table.
 
-Layout under ``table_dir``: ``data`` (facts partitioned by ``archive``) and
-``deliveries`` (every delivery applied).  Both only grow: a redelivered member
-adds its own rows and, as the last step, its delivery.  Readers keep each
-member's latest delivery.  Rows of a merge that stopped before that step stay
-hidden, and repeating the merge adds equal rows, which readers collapse.
+Layout under ``table_dir``: ``data-<n>`` (facts partitioned by ``archive``),
+``deliveries`` (every delivery applied) and ``generations`` (the numbers ``n``; the greatest counts).
+A merge only adds: a redelivered member's own rows and, as the last step, its
+delivery.  Readers keep each member's latest delivery.  Rows of a merge that stopped
+before that step stay hidden, and repeating the merge adds equal rows, which readers collapse.
+:func:`compact` writes the rows that count as the next generation and then names it,
+in one small file, so a stop at any point leaves a whole table.  Merging and
+compacting take turns; readers may run at any time.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from sinistral.operators.ledger import CLAIMS_LINE_COLUMNS, LINE_KEY, claims_onl
 from sinistral.functions.period import is_archive_name
 from sinistral.session import cut_lineage, read_if_present
 
-DATA = "data"
+GENERATIONS = "generations"
 DELIVERIES = "deliveries"
 TABLE_COLUMNS = [*FACT_COLUMNS, "landed_at"]
 
@@ -37,7 +40,7 @@ _DATA_SCHEMA = (
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    found = read_if_present(spark, path)
+    found = read_if_present(spark, path, schema)
     return found if found is not None else spark.createDataFrame([], schema)
 
 
@@ -47,9 +50,30 @@ def applied_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
     return every.groupBy("archive", "member").agg(F.max("landed_at").alias("landed_at"))
 
 
+def generation(spark: SparkSession, table_dir: str) -> int:
+    """The number of the data folder that counts."""
+    return _read_or_empty(spark, os.path.join(table_dir, GENERATIONS), "n int").agg(F.max("n")).first()[0] or 0
+
+
+def data_dir(table_dir: str, number: int) -> str:
+    return os.path.join(table_dir, f"data-{number:06d}")
+
+
+def compact(spark: SparkSession, table_dir: str) -> str:
+    """Rewrite the table without the rows of superseded deliveries; returns the old data folder.
+
+    The old folder is no longer read by new readers.  Whoever made it removes it once running ones have ended.
+    """
+    number = generation(spark, table_dir)
+    target = data_dir(table_dir, number + 1)
+    read_merged_facts(spark, table_dir).write.mode("overwrite").partitionBy("archive").parquet(target)
+    spark.range(1).select(F.lit(number + 1).alias("n")).coalesce(1).write.mode("append").parquet(os.path.join(table_dir, GENERATIONS))
+    return data_dir(table_dir, number)
+
+
 def read_merged_facts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table: rows of each member's applied delivery only."""
-    data = _read_or_empty(spark, os.path.join(table_dir, DATA), _DATA_SCHEMA)
+    data = _read_or_empty(spark, data_dir(table_dir, generation(spark, table_dir)), _DATA_SCHEMA)
     kept = data.join(applied_deliveries(spark, table_dir), ["archive", "member", "landed_at"], "left_semi")
     return kept.select(*TABLE_COLUMNS).distinct()
 
@@ -73,7 +97,7 @@ def merge_deliveries(lines: DataFrame, registry: Dimension, table_dir: str) -> i
     claims = claims.select(*LINE_KEY, *CLAIMS_LINE_COLUMNS).distinct()
     parsed = with_archive_period(with_expense(claims))
     new_rows = match_registry(parsed, registry, keep=["landed_at"]).select(*TABLE_COLUMNS)
-    new_rows.write.mode("append").partitionBy("archive").parquet(os.path.join(table_dir, DATA))
+    new_rows.write.mode("append").partitionBy("archive").parquet(data_dir(table_dir, generation(spark, table_dir)))
     winners.write.mode("append").parquet(os.path.join(table_dir, DELIVERIES))
     return n_winners
 

@@ -8,7 +8,7 @@ import os
 from sinistral.constants import CLAIMS_ACCOUNT
 from sinistral.operators.joins import Dimension
 from sinistral.sources.registry import canonical_registry
-from sinistral.streaming.merge import merge_deliveries, read_merged_facts
+from sinistral.streaming.merge import compact, data_dir, merge_deliveries, read_merged_facts
 
 T1 = dt.datetime(2025, 10, 1)
 T2 = dt.datetime(2025, 11, 1)
@@ -55,6 +55,17 @@ def test_merge_replaces_and_is_repeatable(spark, scratch_dir):
     assert merge_deliveries(first, registry, in_order) == 0
     assert _table(spark, in_order) == expected
 
+    # A compaction that stopped before naming its generation changes nothing; the next one leaves only rows that count.
+    spark.range(3).write.parquet(data_dir(in_order, 1))
+    assert _table(spark, in_order) == expected
+    assert compact(spark, in_order) == data_dir(in_order, 0)
+    assert spark.read.parquet(data_dir(in_order, 1)).count() == 2 and _table(spark, in_order) == expected
+    assert merge_deliveries(second, registry, in_order) == 0
+    third = spark.createDataFrame([(*FIRST[2][:3], T2, *FIRST[2][4:9], "9,00")], LINE_SCHEMA)
+    assert merge_deliveries(third, registry, in_order) == 1
+    assert _table(spark, in_order) == [expected[0], ("n.csv", 1, "8.00", T2)]
+    assert compact(spark, os.path.join(scratch_dir, "nothing yet")) and _table(spark, os.path.join(scratch_dir, "nothing yet")) == []
+
     reversed_order = os.path.join(scratch_dir, "reversed")
     merge_deliveries(second, registry, reversed_order)
     merge_deliveries(first, registry, reversed_order)
