@@ -1,21 +1,15 @@
-"""Column expressions over the words and lines of a text, and line frequencies."""
+"""Column expressions over the words and lines of a text."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sinistral.session import cut_lineage
-
 # ASCII white space, which separates words.
 SPACE = " \t\n\x0b\f\r"
 _SPACES = r"[\x20\x09-\x0D]+"
-# Words in lines of its own that make a document a text of its own.
-OWN_WORDS = 8
-# Of so many copies of a text, one may have a line rewritten beyond recognition.
-REWRITTEN = 50
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -38,72 +32,7 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.btrim(line, F.lit(SPACE))))
 
 
-def line_parts(words: Column) -> Column:
-    """Hashes of up to four runs of a line's words, each at most a quarter of it and eight words long.
-
-    The runs start at the words of least hash, so a copy of the line with a few
-    edited words keeps some of them, and another line has none.
-    """
-    length = F.least(F.lit(8), F.greatest(F.lit(1), F.shiftright(F.size(words), 2)))
-    # Hash and place share one number, which sorts faster than a pair.
-    place, rest = F.lit((1 << 20) - 1), F.lit(-1 << 20)
-    starts = F.transform(F.slice(words, F.lit(1), F.size(words) - length + 1), lambda word, i: F.xxhash64(word).bitwiseAND(rest).bitwiseOR(i.bitwiseAND(place)))
-    return F.transform(F.slice(F.sort_array(starts), 1, 4), lambda start: F.xxhash64(F.slice(words, start.bitwiseAND(place).cast("int") + 1, length)))
-
-
-def described_line(line: Column, *scope: Column) -> Column:
-    """``line`` hash, number of ``words`` and ``parts`` of a line; lines of different scopes have nothing in common."""
-
-    def described(words: Column) -> Column:
-        within = lambda x: F.xxhash64(*scope, x) if scope else x
-        return F.struct(within(line_key(line)).alias("line"), F.size(words).alias("words"), F.transform(line_parts(words), within).alias("parts"))
-
-    return once(words_of(F.lower(line)), described)
-
-
 def window_hashes(words: Column) -> Column:
     """Hashes of all three-word windows in order; empty below three words."""
     hashes = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
     return F.slice(hashes, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
-
-
-def shared_lines(docs: DataFrame, limit: int) -> DataFrame:
-    """``(line, words, mark, whole)`` for the lines that have a part in common with more than ``limit`` documents.
-
-    ``docs`` has ``row`` and ``lines`` as :func:`described_line` gives them; its other columns are kept.  The other
-    lines are a document's own.  ``mark`` tells its text by them and is null if they have
-    fewer than ``OWN_WORDS`` words, as in copies of a frequent text, where even an edited line
-    keeps common parts.  ``whole``: own lines are at least half of the words.
-    """
-    common = cut_lineage(
-        docs.select(F.explode(F.array_distinct(F.flatten("lines.parts"))).alias("part")).groupBy("part").agg(F.count("*").alias("n")).filter(F.col("n") > limit).select("part")
-    )
-    parts = docs.select("row", F.posexplode("lines.parts").alias("at", "parts")).select("row", "at", F.explode("parts").alias("part"))
-    places = parts.join(common, "part").groupBy("row").agg(F.collect_set("at").alias("places"))
-    own = F.filter("lines", lambda _, i: ~F.array_contains("places", i))
-    size = lambda lines: F.aggregate(lines, F.lit(0), lambda total, line: total + line["words"])
-    kept = [c for c in docs.columns if c != "lines"]
-    split = docs.join(places, "row").select(*kept, F.transform("places", lambda i: F.get("lines", i)).alias("shared"), own.alias("own"))
-    split = split.withColumns({"n_own": size(F.col("own")), "n_shared": size(F.col("shared"))})
-    return split.select(
-        *kept,
-        F.when(F.col("n_own") >= OWN_WORDS, F.array_min(F.flatten("own.parts"))).alias("mark"),
-        (F.col("n_own") >= F.col("n_shared")).alias("whole"),
-        F.explode("shared").alias("l"),
-    ).select(*kept, "l.line", "l.words", "mark", "whole")
-
-
-def lines_of_many_texts(lines: DataFrame, limit: int) -> DataFrame:
-    """The ``line`` of those found in more than ``limit`` different texts, of rows of :func:`shared_lines`.
-
-    However many copies of a frequent text hold a line too, they do not count
-    against it.  Only texts with little of their own could be
-    copies with a rewritten line, so of these, one for every ``REWRITTEN`` copies is not counted.
-    """
-    per_mark = lines.groupBy("line", "mark").agg(F.max("whole").alias("whole"), F.count("*").alias("docs"))
-    per_line = per_mark.groupBy("line").agg(
-        F.count_if(F.col("mark").isNotNull() & F.col("whole")).alias("whole"),
-        F.count_if(F.col("mark").isNotNull() & ~F.col("whole")).alias("thin"),
-        F.coalesce(F.sum(F.when(F.col("mark").isNull(), F.col("docs"))), F.lit(0)).alias("copies"),
-    )
-    return per_line.filter(F.col("whole") + F.greatest(F.lit(0), F.col("thin") - F.col("copies") / REWRITTEN) > limit).select("line")

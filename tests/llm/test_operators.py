@@ -115,23 +115,60 @@ def test_footer_goes_although_a_copied_text_has_it(spark):
     assert [r["text"] for r in line_spread.remove_boilerplate(docs).orderBy("doc_id").collect()] == pages + [copied] * 120
 
 
-@pytest.mark.parametrize("shared", [2, 5, 10, 20])
-def test_template_lines_are_told_from_edited_copies(spark, shared):
-    rng = random.Random(shared)
-    # Invented pages of one template with a line of their own each, and copies of another text with one changed word each.
-    template = [" ".join(words(rng, 50)) for _ in range(shared)]
-    pages = ["\n".join(template + [" ".join(words(rng, 12))]) for _ in range(60)]
-    base, copies = [words(rng, 20) for _ in range(shared + 1)], []
-    for i in range(60):
-        lines = [list(line) for line in base]
-        rng.choice(lines)[rng.randrange(20)] = f"edit{i}"
-        copies.append("\n".join(map(" ".join, lines)))
-    docs = documents(spark, pages + copies)
-    verdicts = quality_rules.judge(docs.withColumn("source", F.lit("one"))).orderBy("doc_id").collect()
-    assert [r["n_host_words"] for r in verdicts] == [50 * shared] * 60 + [0] * 60
-    assert [r["kept"] for r in verdicts] == [False] * 60 + [True] * 60
-    left = [r["text"] for r in line_spread.remove_boilerplate(docs).orderBy("doc_id").collect()]
-    assert left == [page.split("\n")[-1] for page in pages] + copies
+@pytest.mark.parametrize("own", [0, 5, 7, 12])
+def test_template_pages_are_depleted_whatever_they_add(spark, own):
+    rng = random.Random(own)
+    # Invented pages of one template on as many sites, with a few words of their own.
+    template = [" ".join(words(rng, 40)) for _ in range(5)]
+    pages = ["\n".join([f"x{i}" * (own == 0)] + template + [" ".join(words(rng, own))]) for i in range(60)]
+    docs = documents(spark, pages)
+    verdicts = quality_rules.judge(docs.withColumn("source", F.lit("one"))).collect()
+    assert {(r["n_host_words"], r["kept"]) for r in verdicts} == {(200, False)}
+    left = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in line_spread.remove_boilerplate(docs).collect()}
+    assert left == {i: (page.split("\n")[0] + "\n" + page.split("\n")[-1], 5) for i, page in enumerate(pages)}
+
+
+def test_lines_are_counted_by_distinct_documents_and_sites(spark):
+    rng = random.Random(9)
+    lines = [f"Line {i}" for i in range(30)]
+    # Invented pages: line i is on i sites or so, some of them in several documents, with other case and spaces.
+    texts, sites = [], []
+    for i in range(240):
+        some = [line for n, line in enumerate(lines) if i % 24 < n and rng.random() < 0.7]
+        texts.append("\n".join([" ".join(words(rng, 3)), *(rng.choice([x, x.upper(), f" {x}\t"]) for x in some), "", *some[:1]]))
+        sites.append(f"s{i % 24}")
+    texts += texts[:20] * 3
+    sites += [f"t{i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, t, s, 1, 2, 3) for i, (t, s) in enumerate(zip(texts, sites))], "doc_id long, text string, source string, row int, found int, line int")
+    first = {t: min(s for u, s in zip(texts, sites) if u == t) for t in texts}
+    on = {}
+    for text, site in first.items():
+        for line in {x.strip().lower() for x in text.split("\n")} - {""}:
+            on.setdefault(line, set()).add(site)
+    assert {len(s) for s in on.values()} >= {9, 10, 11}
+    wide = {line for line, s in on.items() if len(s) >= 10}
+    left = line_spread.remove_boilerplate(docs).collect()
+    assert {r["doc_id"]: r["text"] for r in left} == {i: "\n".join(x for x in t.split("\n") if x.strip().lower() not in wide) for i, t in enumerate(texts)}
+    assert {(r["row"], r["found"], r["line"]) for r in left} == {(1, 2, 3)}
+
+    one = quality_rules.judge(docs.withColumn("source", F.lit("one"))).collect()
+    held = {line: sum(line in {x.strip().lower() for x in t.split("\n")} for t in set(texts)) for line in on}
+    assert {r["doc_id"]: r["n_host_words"] for r in one} == {i: sum(len(x.split()) for x in t.split("\n") if held.get(x.strip().lower(), 0) > 10) for i, t in enumerate(texts)}
+
+
+def test_base_counts_equal_plain_ones(spark):
+    rng = random.Random(12)
+    texts = [None, "", " \n\t", "a|b <c>\n a|b <c>\n\n a|b <c>", "x y z " * 40, "é # \u00a0ü"]
+    texts += [" ".join(rng.choice("ab#") + rng.choice(["", "\n"]) for _ in range(rng.randint(1, 90))) for _ in range(60)]
+    want = {}
+    for i, text in enumerate(texts):
+        w, lines = re.findall(r"[^\x20\x09-\x0D]+", text or ""), [x for x in (text or "").split("\n") if x.strip(" \t\n\v\f\r")]
+        windows = [tuple(w[k : k + 3]) for k in range(len(w) - 2)]
+        covered = {k + j for k, x in enumerate(windows) if windows.count(x) > 1 for j in range(3)}
+        failed = len(w) < 50 or 100 * len(covered) > 50 * len(w)
+        want[i] = (len(w), sum(map(len, w)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(covered), failed)
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    assert {r["doc_id"]: tuple(r[n] for n in names) for r in quality_rules.judge(documents(spark, texts)).collect()} == want
 
 
 def test_shards_are_even_and_keep_equal_texts_together(spark):
