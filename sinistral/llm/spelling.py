@@ -42,23 +42,28 @@ def _symbols() -> tuple[str, str]:
     return letters, "".join(str(crc32(letter.encode()) % SYMBOLS) for letter in letters)
 
 
-def neighbour_keys(codes: np.ndarray) -> np.ndarray:
-    """Keys of reduced words of one length, a row for each: of the word, then of all that one replaced or deleted symbol makes of it.
+def neighbour_keys(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of reduced words of one length, a row for each, and which of them are needed.
 
+    A row holds the key of the word, then of all that one replaced or deleted symbol makes of it.
     ``codes`` holds the symbols as numbers from 1.  A key is a polynomial of them modulo 2**64, so a
-    neighbour takes constant time however long the word.  Insertions need no keys: they lead
-    to a longer word, which reaches the shorter one by a deletion.
+    neighbour takes constant time however long the word.  Every two neighbours need to meet only once: a
+    word reaches those with a greater symbol in one place, and those that lack one symbol.
     """
     words, length = codes.shape
     powers = np.cumprod(np.r_[np.uint64(1), np.full(length, _BASE, np.uint64)])
     terms = codes * powers[:-1]
     whole = terms.sum(1, dtype=np.uint64, keepdims=True)
-    others = (codes[:, :, None] - np.uint64(1) + np.arange(1, SYMBOLS, dtype=np.uint64)) % np.uint64(SYMBOLS) + np.uint64(1)
-    replaced = (whole - terms)[:, :, None] + others * powers[:-1, None]
+    symbols = np.arange(1, SYMBOLS + 1, dtype=np.uint64)
+    replaced = (whole - terms)[:, :, None] + symbols * powers[:-1, None]
     moved = np.zeros((words, length), np.uint64)  # what follows a deleted symbol moves one place down
     np.cumsum(codes[:, 1:] * powers[: length - 1], 1, out=moved[:, 1:])
     deleted = np.cumsum(terms, 1) - terms + moved[:, -1:] - moved
-    return np.concatenate([whole, replaced.reshape(words, -1), deleted], 1).view(np.int64)
+    keys = np.concatenate([whole, replaced.reshape(words, -1), deleted], 1).view(np.int64)
+    needed = np.ones(keys.shape, bool)
+    needed[:, 1 : 1 + length * SYMBOLS] = (symbols > codes[:, :, None]).reshape(words, -1)
+    needed[:, 2 + length * SYMBOLS :] = codes[:, 1:] != codes[:, :-1]  # either of two equal symbols, deleted, leaves the same
+    return keys, needed
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -87,8 +92,8 @@ def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """``(cell, near)``: every reduced word with itself and each of its neighbours."""
     for batch in batches:
         for _, codes in _blocks(batch):
-            keys = neighbour_keys(codes)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(keys[:, 0], keys.shape[1])), pa.array(keys.ravel())], ["cell", "near"])
+            keys, needed = neighbour_keys(codes)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(keys[:, 0], needed.sum(1))), pa.array(keys[needed])], ["cell", "near"])
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
