@@ -12,8 +12,11 @@ from sinistral.constants import MONEY
 # '#REF!', thousands separators) is not a number.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# White space ignored around a balance: space, tab, line feed, form feed, carriage return.
-BLANKS = " \t\n\f\r"
+# White space ignored around a balance: the ASCII characters, the no-break space and the other Unicode spaces.
+BLANKS = " \t\n\x0b\f\r\x85\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+# A number with more decimals than the parser keeps, some of the later ones not zero.
+_LONG_FRACTION = r"^([+-]?[0-9]*\.[0-9]{16})[0-9]*[1-9][0-9]*$"
 
 # Wide enough to hold any two-place amount and keep the digits that decide
 # half-even rounding.
@@ -38,5 +41,7 @@ def parse_balance(text: Column | str) -> Column:
     # A character trim, not a regular expression: the text is cleaned twice
     # per row (test and cast) and this is the hottest expression of the jobs.
     cleaned = F.btrim(F.translate(t, ",", "."), F.lit(BLANKS))
-    number = F.when(cleaned.rlike(NUMBER_PATTERN), cleaned.try_cast(_PARSE_TYPE))
+    # A cast to the parse type rounds; one last digit stands for all that are cut off, so that it cannot make a tie.
+    short = F.when(F.length(cleaned) > 17, F.regexp_replace(cleaned, _LONG_FRACTION, "$11")).otherwise(cleaned)
+    number = F.when(cleaned.rlike(NUMBER_PATTERN), short.try_cast(_PARSE_TYPE))
     return round_money(number)

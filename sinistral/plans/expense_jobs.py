@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sinistral.operators import analytics, consolidate
 from sinistral.operators.enrich import checked_enrichment, enrich_consolidated, enrichment_row_guard as guard_counts
-from sinistral.operators.facts import FACT_COLUMNS
-from sinistral.operators.ledger import claims_only, derive_line_expense as line_expense
+from sinistral.operators.facts import FACT_COLUMNS, match_registry, selected_claims_lines
+from sinistral.operators.ledger import claims_only, derive_line_expense as line_expense, with_archive_period, with_expense
 from sinistral.constants import UNMATCHED_SENTINEL as _SENTINEL
 from sinistral.plans import inputs
 from sinistral.plans.registry_jobs import write_registry_audit
@@ -142,15 +142,12 @@ def operator_expense_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at each stage of the quarterly job, per archive where the stage is per archive.
 
-    The facts are persisted once and every per-archive count comes from one
-    grouped pass over them.
+    The current claims lines are checkpointed and the facts built from them, so the ledger is read for them once.
     """
-    from sinistral.operators.facts import selected_claims_lines
-
     reg = inputs.registry(spark, data_dir)
-    claims, archives = selected_claims_lines(inputs.lines(spark, data_dir))
-    archives = archives.select("archive")
-    facts = cut_lineage(inputs.selected_facts(spark, data_dir))
+    found, archives = selected_claims_lines(inputs.lines(spark, data_dir))
+    claims, archives = cut_lineage(found), archives.select("archive")
+    facts = cut_lineage(match_registry(with_archive_period(with_expense(claims)), reg))
 
     def whole(stage: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count("*").alias("n")).select(F.lit(stage).alias("stage"), F.lit(None).cast("string").alias("archive"), "n")

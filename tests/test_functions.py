@@ -59,3 +59,12 @@ def test_keys(spark):
         "despesascomeventos/sinistros",
         "despesascomeventos/sinistros",
     ]
+
+
+def test_balances_with_odd_spaces_and_long_fractions(spark):
+    cases = {
+        "\x0b1,50\u00a0": "1.50", "\u2003-2 ": "-2.00", "0,0149999999999999999999": "0.01", "0,01500000000000000000000": "0.02",
+        "0,02500000000000000000001": "0.03", "0,025000000000000000000000": "0.02", "-0,0150000000000000000001": "-0.02", "1 0": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", parse_balance("t").alias("v")).collect()
+    assert {r.t: r.v and str(r.v) for r in rows} == cases
