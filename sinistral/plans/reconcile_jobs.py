@@ -1,4 +1,4 @@
-"""Jobs that reconcile accounts, quarters and tax IDs, with reference SQL."""
+"""Jobs that reconcile accounts, quarters, tax IDs and restated totals, with reference SQL."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sinistral.functions.period import is_archive_name
-from sinistral.operators import reconcile
+from sinistral.operators import reconcile, restatements
 from sinistral.operators.joins import Dimension
 from sinistral.plans import inputs
 from sinistral.plans.sql_fragments import ACCOUNT_SQL, ARCHIVES_CTE, CURRENT_CLAIMS_CTE, REGISTRY_CTE, cnpj_valid_sql, parse_sql
@@ -36,6 +36,11 @@ def tax_id_recovery_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.expense_by_company(lines, registry)
 
 
+def expense_restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarterly claims total with the period in which it was the known one."""
+    return restatements.restatement_history(restatements.expense_changes(inputs.lines(spark, data_dir), inputs.registry(spark, data_dir)))
+
+
 _REG_KEY = "regexp_replace(reg_ans, '^0+', '')"
 
 NESTED_CLAIMS_ACCOUNTS_SQL = f"""WITH latest AS (
@@ -92,3 +97,36 @@ SELECT company, CAST(quarter AS INTEGER) AS quarter, CAST(year AS INTEGER) AS ye
        CAST(coalesce(sum(expense), 0) AS DECIMAL(28,2)) AS total_expense,
        CAST(coalesce(sum(expense) FILTER (NOT as_filed), 0) AS DECIMAL(28,2)) AS recovered_expense
 FROM met GROUP BY company, quarter, year"""
+
+# Works out all totals anew for each moment at which something landed, then joins equal neighbours.
+EXPENSE_RESTATEMENT_HISTORY_SQL = f"""WITH {REGISTRY_CTE},
+moments AS (
+    SELECT landed_at AS moment, row_number() OVER (ORDER BY landed_at) AS no FROM (SELECT DISTINCT landed_at FROM ledger_lines)
+),
+latest AS (
+    SELECT no, archive, member, max(landed_at) AS landed_at
+    FROM (SELECT DISTINCT archive, member, landed_at FROM ledger_lines) JOIN moments ON landed_at <= moment GROUP BY ALL
+),
+claims AS (
+    SELECT DISTINCT archive, member, line_no, landed_at, {_REG_KEY} AS reg_key,
+           try_cast({parse_sql('vl_saldo_final')} - {parse_sql('vl_saldo_inicial')} AS DECIMAL(18,2)) AS expense
+    FROM ledger_lines WHERE descricao = {ACCOUNT_SQL} AND regexp_full_match(archive, '[0-9]T[0-9]{{4}}\\.zip')
+),
+totals AS (
+    SELECT no, r.cnpj, r.legal_name, CAST(substr(archive, 1, 1) AS INTEGER) AS quarter, CAST(substr(archive, 3, 4) AS INTEGER) AS year,
+           coalesce(sum(expense), 0) AS total
+    FROM latest JOIN claims USING (archive, member, landed_at) JOIN registry_v r USING (reg_key)
+    WHERE r.valid AND r.legal_name IS NOT NULL GROUP BY ALL
+),
+marked AS (
+    SELECT *, CASE WHEN lag(no) OVER own = no - 1 AND lag(total) OVER own = total THEN 0 ELSE 1 END AS starts
+    FROM totals WINDOW own AS (PARTITION BY cnpj, legal_name, quarter, year ORDER BY no)
+),
+runs AS (
+    SELECT *, sum(starts) OVER (PARTITION BY cnpj, legal_name, quarter, year ORDER BY no) AS run FROM marked
+),
+periods AS (
+    SELECT cnpj, legal_name, quarter, year, total, min(no) AS first, max(no) AS last FROM runs GROUP BY cnpj, legal_name, quarter, year, total, run
+)
+SELECT cnpj, legal_name, quarter, year, f.moment AS known_from, n.moment AS known_to, CAST(total AS DECIMAL(28,2)) AS total_expense
+FROM periods JOIN moments f ON f.no = first LEFT JOIN moments n ON n.no = last + 1"""
