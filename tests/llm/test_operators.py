@@ -222,6 +222,23 @@ def test_languages_and_domains_are_told_apart(spark):
         assert (tokens * rates.rate).sum() / tokens.sum() == pytest.approx(target, abs=0.01)
 
 
+def test_rates_come_as_near_to_the_targets_as_any(spark):
+    rng = np.random.default_rng(3)
+    cases = [(rng.dirichlet([0.6] * 3, 60), t) for t in ([0.5, 1.0, 1.2], [0.0, 2.0, 0.1])]
+    cases.append((np.full((5, 2), 0.5), [0.5, 1.5]))
+    for shares, targets in cases:
+        tokens = rng.integers(1, 900, len(shares))
+        held = shares * tokens[:, None] / (shares * tokens[:, None]).sum(0)
+        rates = np.ones(len(shares))
+        for _ in range(50_000):  # plain projected gradient, far beyond need
+            rates = np.maximum(0, rates - shares @ (rates @ held - targets))
+        members = spark.createDataFrame([(int(t), s.tolist()) for t, s in zip(tokens, shares)], "tokens long, shares array<double>")
+        rated, gaps = mixing.fit_rates(members, targets)
+        found = np.array([r["rate"] for r in rated.collect()])
+        assert found.min() >= 0 and found @ held - targets == pytest.approx(gaps, abs=1e-9)
+        assert gaps == pytest.approx(rates @ held - targets, abs=0.02)
+
+
 def test_null_and_repeated_ids_give_one_row_each(spark):
     text, large = " ".join(f"w{i}" for i in range(200)), 2**60 + 1
     rows = [(1, text), (1, text), (1, "another text"), (2, text + " x"), (None, text), (None, None), (3, None), (3, None), (large, "a b c")]
