@@ -84,3 +84,13 @@ def test_one_file_with_keys(spark, scratch_dir):
         file.write(FILES["no tax id"])
     with pytest.raises(Exception, match="missing_columns cnpj, state"):
         read_registry_csv(spark, path).select(F.count("*")).collect()
+
+
+def test_a_file_is_taken_apart_once_however_many_records_it_has(spark):
+    records = [f'"{i:06d}";"{i}";"NOME ""{i}"";SA";"Coop";"SP"' for i in range(20_000)]
+    text = "\r\n".join(['"REG_ANS";"CNPJ";"Razao_Social";"Modalidade";"UF"', *records])
+    files = spark.createDataFrame([("many", DAY, bytearray(text.encode()))], "path string, published_on date, content binary")
+    rows = registry_file_rows(parse_registry_files(files))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("cast(content") == 1
+    want = (F.col("reg_id").cast("long") == F.col("ord") - 1) & (F.col("legal_name") == F.format_string('NOME "%d";SA', F.col("ord") - 1))
+    assert rows.agg(F.count("*"), F.count_if(want)).first() == (20_000, 20_000)
