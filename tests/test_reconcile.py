@@ -56,3 +56,15 @@ def test_every_listed_or_filing_operator_has_one_row(spark):
     assert {(r.status, r.legal_name) for r in rows if r.reg_key == "999999"} == {("missing", "S")}
     for r in rows:
         assert (r.n_lines == 0) == (r.status == "missing") and r.n_claims <= r.n_lines and r.edition is not None
+
+
+def test_filings_against_a_registry_file_with_many_records(spark, scratch_dir):
+    n, landed = 5_000, dt.datetime(2024, 5, 1)
+    text = "REG_ANS;CNPJ;Razao_Social;Modalidade;UF\n" + "".join(f"{i:06d};{i};N{i};M;SP\n" for i in range(1, n + 1))
+    files = [("a.csv", dt.date(2024, 3, 1), landed, bytearray(text.encode()))]
+    spark.createDataFrame(files, "path string, published_on date, modified_at timestamp, content binary").write.parquet(os.path.join(scratch_dir, "registry_files.parquet"))
+    # Two invented operators filed, one of them not listed.
+    lines = [("1T2024.zip", "a.csv", i, landed, reg, CLAIMS_ACCOUNT) for i, reg in enumerate(["7", "07", "999999"])]
+    spark.createDataFrame(lines, "archive string, member string, line_no long, landed_at timestamp, reg_ans string, descricao string").write.parquet(os.path.join(scratch_dir, "ledger_lines.parquet"))
+    found = landed_jobs.filing_reconciliation(spark, scratch_dir).groupBy("status").agg(F.count("*"), F.sum("n_claims")).collect()
+    assert {tuple(r) for r in found} == {("filed", 1, 2), ("unlisted", 1, 1), ("missing", n - 1, 0)}
