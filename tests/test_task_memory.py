@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from sinistral.operators.joins import Dimension
+from sinistral.operators.ledger import DELIVERY_KEY, current_lines
 from sinistral.operators.quality import repeated_ledger_lines
 
 LINES = "archive string, member string, line_no long, landed_at timestamp, reg_ans string"
@@ -14,3 +16,8 @@ def groups_after_shuffle(df) -> bool:
 
 def test_repeated_lines_are_counted_after_the_shuffle(spark):
     assert groups_after_shuffle(repeated_ledger_lines(spark.createDataFrame([], LINES)))
+
+
+def test_copies_of_current_lines_are_dropped_after_the_shuffle(spark):
+    lines = spark.createDataFrame([], LINES)
+    assert groups_after_shuffle(current_lines(lines, deliveries=Dimension(lines.select(*DELIVERY_KEY), True)))
