@@ -68,7 +68,7 @@ def fit_domains(labels: DataFrame, texts: DataFrame, vocabulary: bytes, per_doma
     for block in blocks:
         x = found[:, block] * scale[block]
         products += x @ x.T
-    rate = min(0.1, 2 * len(y) / max(np.linalg.norm(products, 2), 1e-9))
+    rate = min(0.1, 2 * len(y) / max(np.linalg.eigvalsh(products)[-1], 1e-9))
     parts, speed, bias = np.zeros_like(y), np.zeros_like(y), np.log(y.mean(0))
     for _ in range(FIT_STEPS):
         error = _softmax(products @ parts + bias) - y

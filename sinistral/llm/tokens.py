@@ -8,6 +8,8 @@ the ``tokenizers`` library once per worker and then looked up.
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
 from collections.abc import Iterable, Iterator
 from itertools import islice
@@ -19,6 +21,12 @@ VOCABULARY = "word_bpe_49k.json"
 CACHE_BYTES = 24 << 20
 # Bytes of text whose new chunks are encoded in one call.
 RUN_BYTES = 4 << 20
+# A word with letters of Latin-1 beyond ASCII, in UTF-8, and the second bytes of their capitals and small forms.
+_ACCENTED = re.compile(rb"[a-z]*+(?:(?:\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++[a-z]*+)++")
+_SMALL = bytes.maketrans(bytes(range(0x80, 0x9F)), bytes(range(0xA0, 0xBF)))
+_ACCENTS = "ÀÉÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ".encode()
+# ASCII marks; a run of them after a word is a word of its own.
+_MARKS = string.punctuation.encode()
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -37,7 +45,8 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._model = self._tokenizer.model
-        self._marks = {m: self._whole([m])[0] for m in (b".", b",")}
+        # Only vocabularies over bytes know accented letters by the names of their bytes.
+        self._over_bytes = self._whole([_ACCENTS])[0] == self._merged(_ACCENTS)
         self._known: dict[bytes, bytes] = {}
         self._held = 0
 
@@ -45,6 +54,14 @@ class WordEncoder:
         found = self._tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for c in chunks], add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _merged(self, word: bytes) -> bytes:
+        """The ids of one word of letters, straight from the merge model.
+
+        The model names a byte by the Latin-1 character of its value, or by a later letter if that is not printable.
+        """
+        name = word.decode("latin-1") if word.isascii() else word.translate(_SMALL).decode("latin-1").replace("\x9f", "\u0141").replace("\xa0", "\u0142").replace("\xad", "\u0143")
+        return array("I", [t.id for t in self._model.tokenize(name)]).tobytes()
+
     def _keep(self, chunk: bytes, ids: bytes) -> bytes:
         self._known[chunk] = ids
         self._held += len(chunk) + len(ids)
@@ -53,22 +70,22 @@ class WordEncoder:
     def _learn(self, chunks: set[bytes]) -> None:
         """Encode chunks not known yet.
 
-        A run of small ASCII letters is one word to the vocabulary, so it goes straight
-        to the merge model; a full stop or comma after it is a word of its own.
+        A run of letters is one word to the vocabulary, so it goes straight
+        to the merge model; the marks after it are a word of their own.
         """
         if self._held > CACHE_BYTES:  # common words came first, so the first half stays
             self._known = dict(islice(self._known.items(), len(self._known) // 2))
             self._held = sum(map(len, self._known)) + sum(map(len, self._known.values()))
-        known, tokenize, others = self._known, self._model.tokenize, []
+        known, accented, others = self._known, _ACCENTED.fullmatch if self._over_bytes else lambda word: None, []
         for chunk in chunks - known.keys():
-            mark = self._marks.get(chunk[-1:])
-            word = chunk if mark is None else chunk[:-1]
-            if not (word.isalpha() and word.islower()):
+            word = chunk.rstrip(_MARKS)
+            if not (word.isalpha() and word.islower() or accented(word)):
                 others.append(chunk)
                 continue
-            ids = known.get(word) or self._keep(word, array("I", [t.id for t in tokenize(word.decode())]).tobytes())
-            if mark is not None:
-                self._keep(chunk, ids + mark)
+            ids = known.get(word) or self._keep(word, self._merged(word))
+            if len(word) < len(chunk):
+                marks = chunk[len(word) :]
+                self._keep(chunk, ids + (known.get(marks) or self._keep(marks, self._whole([marks])[0])))
         for chunk, ids in zip(others, self._whole(others)):
             self._keep(chunk, ids)
 
